@@ -1,0 +1,13 @@
+"""All raw events: landed CSV lines followed by accepted feed items."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from riskloom.sources.feed import feed_events
+from riskloom.sources.landed_csv import csv_events
+
+
+def union_sources(csv_rows: DataFrame, feed_pages: DataFrame) -> DataFrame:
+    """One row per raw event; sort by the src_ columns for input order."""
+    return csv_events(csv_rows).unionByName(feed_events(feed_pages))
