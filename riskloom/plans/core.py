@@ -132,7 +132,7 @@ def company_detail(spark: SparkSession, tables_dir: str, as_of=None, name: str |
     w = Workload(spark, tables_dir)
     prof = w.profiles(as_of, keep_scored_name=True)
     if name is None:
-        top = prof.orderBy(*lookups.COMPANY_ORDER).select("company_name").first()
+        top = prof.orderBy(*lookups.company_order()).select("company_name").first()
         name = top["company_name"] if top is not None else ""
     return lookups.company_detail(prof, name)
 
