@@ -92,3 +92,23 @@ def approx_unique_events_per_day(spark: SparkSession, tables_dir: str) -> DataFr
 
 def heavy_hitter_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitter_companies(Workload(spark, tables_dir).valid)
+
+
+def incident_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.operators.clusters import incident_clusters as clusters
+
+    return clusters(Workload(spark, tables_dir).keyed)
+
+
+def near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.operators.similarity import near_duplicate_descriptions as near
+
+    return near(Workload(spark, tables_dir).unique)
+
+
+def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from riskloom.operators import dedup
+    from riskloom.operators.classify import category_from_description as classify
+
+    w = Workload(spark, tables_dir)
+    return classify(dedup.with_keys(w.unique), w.rejected)

@@ -106,7 +106,7 @@ def scan_pages(feed_pages: DataFrame) -> DataFrame:
     )
 
 
-def page_items(pages_with_body: DataFrame) -> DataFrame:
+def page_items(pages_with_body: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Object items of the given page bodies as raw feed events.
 
     Item fields come from Spark's JSON reader as text: strings decoded,
@@ -119,7 +119,7 @@ def page_items(pages_with_body: DataFrame) -> DataFrame:
         _is_object_variant,
     )
     exploded = pages_with_body.select(
-        "feed", "page", F.posexplode(F.arrays_zip(texts.alias("text"), kinds.alias("obj"))).alias("pos", "item")
+        *keep, "feed", "page", F.posexplode(F.arrays_zip(texts.alias("text"), kinds.alias("obj"))).alias("pos", "item")
     ).where(F.col("item.obj"))
     parsed = F.from_json(F.col("item.text"), _ITEM_SCHEMA)
     return exploded.select(
@@ -128,6 +128,7 @@ def page_items(pages_with_body: DataFrame) -> DataFrame:
         F.col("page").cast("bigint").alias("src_page"),
         F.col("pos").cast("bigint").alias("src_pos"),
         *[parsed.getField(f).alias(f) for f in EVENT_FIELDS],
+        *keep,
     )
 
 
