@@ -1,11 +1,8 @@
 """Incident clusters: connected components of events linked by key or event id.
 
-Events, duplicate keys and event ids form a bipartite graph.  Each event
-starts with its own src_ position as label; every round a key or id takes the
-smallest label of its events and every event the smallest label of its key
-and id.  Rounds repeat until no label changes, so chains of any length close.
-All steps are map-side-combined aggregations and equi-joins; the lineage is
-cut every round with a reliable checkpoint.
+Every event links to the first event of its duplicate key and to the first
+event of its source event id, so a key or id that many events share costs one
+link per event.  Events without an id take no part in the id links.
 """
 
 from __future__ import annotations
@@ -14,37 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import text
+from riskloom.operators.components import connected_components
+from riskloom.plans.storage import RunTables
 from riskloom.settings import SRC_COLS
 
-MAX_ROUNDS = 10_000
-
 
 def incident_clusters(keyed: DataFrame) -> DataFrame:
-    ev = keyed.select(
-        F.struct(*SRC_COLS).alias("node"),
-        F.xxhash64("key_company", "key_category", "key_description").alias("_kh"),
-        F.struct("key_company", "key_category", "key_description").alias("key"),
-        F.when(text.strip("event_id") != "", text.strip("event_id")).alias("eid"),
-    ).withColumn("label", F.col("node"))
-    ev = ev.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        by_key = ev.groupBy("key").agg(F.min("label").alias("kl"))
-        by_id = ev.where(F.col("eid").isNotNull()).groupBy("eid").agg(F.min("label").alias("il"))
-        nxt = (
-            ev.join(by_key, "key", "left")
-            .join(by_id, "eid", "left")
-            .withColumn("new", F.least("label", "kl", F.coalesce("il", "label")))
+    tables = RunTables(keyed.sparkSession, "incident_clusters")
+    event_id = text.strip("event_id")
+    events = tables.keep(
+        keyed.select(
+            F.struct(*SRC_COLS).alias("node"),
+            F.struct("key_company", "key_category", "key_description").alias("key"),
+            F.when(event_id != "", event_id).alias("eid"),
         )
-        marked = nxt.select(
-            "node", "_kh", "key", "eid", F.col("new").alias("label"), (F.col("new") != F.col("label")).alias("moved")
-        ).checkpoint()
-        ev = marked.drop("moved")
-        if marked.where("moved").limit(1).count() == 0:
-            break
-    sizes = ev.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    out = ev.join(sizes, "label")
-    return out.select(
+    )
+    links = _to_first(events, "key", tables).unionByName(_to_first(events.where("eid IS NOT NULL"), "eid", tables))
+    found = tables.keep(connected_components(links, tables))
+    members = tables.keep(
+        events.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
+    )
+    sizes = tables.keep(members.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")))
+    return members.join(sizes, "label").select(
         *[F.col(f"node.{c}").alias(c) for c in SRC_COLS],
         *[F.col(f"label.{c}").alias(f"cluster_{c[4:]}") for c in SRC_COLS],
         F.col("cluster_size").cast("bigint").alias("cluster_size"),
     )
+
+
+def _to_first(events: DataFrame, shared: str, tables: RunTables) -> DataFrame:
+    """A link from every event to the first one with the same value in `shared`."""
+    first = tables.keep(events.groupBy(shared).agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    return events.join(first, shared).select(F.col("node").alias("a"), "b")
