@@ -241,3 +241,13 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = R
 def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate component of every document of a folder of tables."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents with the smallest doc_id of their component, with all their columns.
+
+    Rows that share a doc_id are one document and stay or go together; rows without one stay.
+    """
+    tables = RunTables(docs.sparkSession, "without_near_duplicates")
+    copies = tables.keep(near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct())
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

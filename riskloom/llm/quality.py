@@ -24,8 +24,10 @@ from riskloom.llm.expressions import let, windows, word_hashes
 
 BUCKETS = 65_536
 MAX_TRUSTED = 20_000
+#: Counts added to both multinomials, so that a bucket seen a few times says little.
+SMOOTHING = 5
 #: Mean log ratio per n-gram under which a document is dropped.
-MIN_SCORE = -0.25
+MIN_SCORE = -0.16
 MIN_WORDS = 20
 #: Percentage of words that may lie in windows of `REPEAT_WINDOW` words found more than once.
 MAX_REPEATED = 30
@@ -44,7 +46,7 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
-    """For each of the BUCKETS buckets log(p_trusted / p_corpus), smoothed by one count."""
+    """For each of the BUCKETS buckets log(p_trusted / p_corpus), smoothed."""
     trusted = F.broadcast(trusted_ids(labels).withColumn("trusted", F.lit(1)))  # at most MAX_TRUSTED ids
     grams = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select(
         F.explode(ngram_buckets(word_hashes(F.col("text")))).alias("bucket"), F.coalesce("trusted", F.lit(0)).alias("trusted")
@@ -56,8 +58,8 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
         n[r["bucket"]], t[r["bucket"]] = r["n"], r["t"]
     if not any(t):
         return [0.0] * BUCKETS
-    shift = math.log((sum(n) + BUCKETS) / (sum(t) + BUCKETS))
-    return [math.log((a + 1) / (b + 1)) + shift for a, b in zip(t, n)]
+    share = sum(t) / sum(n)
+    return [math.log((a + SMOOTHING) / (share * b + SMOOTHING)) for a, b in zip(t, n)]
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -84,29 +86,40 @@ def _score(hashes: Column, ratios: Column) -> Column:
     ))
 
 
-def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Measures and verdict of every document: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+def verdict(text: Column, ratios: list[float]) -> Column:
+    """Measures of a text and whether it is kept: n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, score and kept."""
-    numbers = ",".join(f"{x:.6g}" for x in log_ratios(docs, labels))
-    ratios = F.split(F.lit(numbers), ",").cast("array<double>")  # a constant: Spark evaluates it once
-    text = F.coalesce("text", F.lit(""))
+    numbers = ",".join(f"{x:.6g}" for x in ratios)
+    model = F.split(F.lit(numbers), ",").cast("array<double>")  # a constant: Spark evaluates it once
+    text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "")
-    measures = let(word_hashes(F.col("text")), lambda h: F.struct(
+    measured = let(word_hashes(text), lambda h: F.struct(
         F.size(h).cast("long").alias("n_words"),
-        _repeated_words(h).cast("long").alias("n_repeat_words"),
-        _score(h, ratios).alias("score"),
-    ))
-    found = docs.select(
-        "doc_id", measures.alias("m"),
         F.length(F.regexp_replace(text, "[ \t-\r]+", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-    )
-    failed = (F.col("m.n_words") < MIN_WORDS) | (100 * F.col("m.n_repeat_words") > MAX_REPEATED * F.col("m.n_words"))
-    return found.select(
-        "doc_id", "m.n_words", "word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
-        failed.alias("base_failed"), "m.score", (~failed & (F.col("m.score") >= MIN_SCORE)).alias("kept"),
-    )
+        _repeated_words(h).cast("long").alias("n_repeat_words"),
+        _score(h, model).alias("score"),
+    ))
+
+    def judge(m: Column) -> Column:
+        failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > MAX_REPEATED * m.n_words)
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
+        kept = ~failed & (m.score >= MIN_SCORE)
+        return F.struct(*[m[n].alias(n) for n in names], failed.alias("base_failed"), kept.alias("kept"))
+
+    return let(measured, judge)
+
+
+def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, measures and verdict of every document."""
+    found = docs.select("doc_id", verdict(F.col("text"), log_ratios(docs, labels)).alias("v"))
+    return found.select("doc_id", "v.n_words", "v.word_chars", "v.n_symbols", "v.n_dup_lines", "v.n_repeat_words", "v.base_failed", "v.kept", "v.score")
+
+
+def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass, with all their columns."""
+    return docs.where(verdict(docs["text"], log_ratios(docs, labels)).kept)
 
 
 def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
