@@ -2,9 +2,10 @@
 
 The ratio compares two multinomials over hashed word unigrams and bigrams: one of
 trusted texts, one of the whole corpus.  A document's score is the mean over its
-n-grams of log(p_trusted / p_corpus), so length does not matter; documents below a
-fixed threshold go.  Boilerplate, tables and symbol noise are common in a corpus and
-rare in trusted texts and score far below zero, while unusual words cancel out.
+n-grams of log(p_trusted / p_corpus), so length does not matter, less the same mean
+over trusted texts, so zero is the score of a usual trusted text whatever else fills the
+corpus.  Documents below a fixed threshold go.  Boilerplate, tables and symbol noise are
+common in a corpus and rare in trusted texts and score far below zero.
 
 Corpus counts cover every document.  Trusted texts are at most `MAX_TRUSTED`
 documents labelled as good and not toxic, chosen by hash of their id; without any,
@@ -27,7 +28,7 @@ MAX_TRUSTED = 20_000
 #: Counts added to both multinomials, so that a bucket seen a few times says little.
 SMOOTHING = 5
 #: Mean log ratio per n-gram under which a document is dropped.
-MIN_SCORE = -0.16
+MIN_SCORE = -0.24
 MIN_WORDS = 20
 #: Percentage of words that may lie in windows of `REPEAT_WINDOW` words found more than once.
 MAX_REPEATED = 30
@@ -46,7 +47,7 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
-    """For each of the BUCKETS buckets log(p_trusted / p_corpus), smoothed."""
+    """For each of the BUCKETS buckets log(p_trusted / p_corpus), smoothed, less its mean over trusted n-grams."""
     trusted = F.broadcast(trusted_ids(labels).withColumn("trusted", F.lit(1)))  # at most MAX_TRUSTED ids
     grams = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select(
         F.explode(ngram_buckets(word_hashes(F.col("text")))).alias("bucket"), F.coalesce("trusted", F.lit(0)).alias("trusted")
@@ -56,10 +57,12 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     n, t = [0] * BUCKETS, [0] * BUCKETS
     for r in found:
         n[r["bucket"]], t[r["bucket"]] = r["n"], r["t"]
-    if not any(t):
+    if not any(t):  # nothing to compare with
         return [0.0] * BUCKETS
     share = sum(t) / sum(n)
-    return [math.log((a + SMOOTHING) / (share * b + SMOOTHING)) for a, b in zip(t, n)]
+    ratios = [math.log((a + SMOOTHING) / (share * b + SMOOTHING)) for a, b in zip(t, n)]
+    usual = sum(a * r for a, r in zip(t, ratios)) / sum(t)
+    return [r - usual for r in ratios]
 
 
 def _repeated_words(hashes: Column) -> Column:

@@ -45,7 +45,7 @@ def test_measures_and_verdict(spark):
         r = got[i]
         assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"], r["base_failed"]) == plain(text), i
     long_enough = [i for i in range(80) if not got[i]["base_failed"]]
-    assert all(got[i]["kept"] == (i < 60) for i in long_enough)
+    assert [i for i in long_enough if got[i]["kept"] != (i < 60)] == []
     kept = kept_documents(docs, labels)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {i for i, r in got.items() if r["kept"]}
 
