@@ -15,25 +15,24 @@ from functools import lru_cache
 import numpy as np
 
 #: Pieces that one worker remembers; when full it starts afresh.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 600_000
 
 
-class PieceCache(dict):
-    """piece -> bytes of its ids."""
+class PieceCache:
+    """Remembers the ids of pieces, as bytes."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
-        super().__init__()
         self.encode = encode
+        self.known: dict[str, bytes] = {}
 
     def ids(self, pieces: list[str]) -> bytes:
-        new = set(pieces).difference(self)
+        new = [p for p in set(pieces) if p not in self.known]
         if new:
-            if len(self) + len(new) > CACHED_PIECES:
-                self.clear()
-                new = set(pieces)
-            ordered = list(new)
-            self.update(zip(ordered, (np.array(x, dtype="<u4").tobytes() for x in self.encode(ordered))))
-        return b"".join(map(self.__getitem__, pieces))
+            if len(self.known) + len(new) > CACHED_PIECES:
+                self.known = {}
+                new = list(set(pieces))
+            self.known.update(zip(new, (np.array(x, dtype="<u4").tobytes() for x in self.encode(new))))
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 def tokenizer_file(name: str) -> str:
