@@ -168,6 +168,7 @@ def _listed(found: Column) -> Column:
 def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of personal data in every document of a folder of tables."""
     found = personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

@@ -117,3 +117,13 @@ def test_query_covers_all_documents(spark, data_root):
     rows = pack_documents(spark, folder)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert rows.where("start = 0").count() == docs.count()
+
+
+def test_token_cache_equals_whole_texts(data_root):
+    import pyarrow.parquet as pq
+
+    from riskloom.llm.token_ids import word_encoder
+
+    encode = word_encoder(tokenizer_file("word_bpe_49k.json"))
+    for text in pq.read_table(f"{data_root}/sf0.001/documents.parquet")["text"].to_pylist():
+        assert np.frombuffer(encode(text), "<u4").tolist() + [1] == whole_ids(text)

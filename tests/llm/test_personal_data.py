@@ -55,4 +55,8 @@ def test_tables(spark, data_root):
     clean = redact(spark.createDataFrame(rows, schema)).collect()
     assert [r["text"] for r in clean] == [None, "", "<EMAIL> " * 30_000, "<EMAIL> " * 30_000] and clean[0]["spans"] == "x"
     assert personal_data(spark.createDataFrame([], schema)).count() == 0
-    assert find_personal_data(spark, f"{data_root}/odd").count() == spark.read.parquet(f"{data_root}/odd/documents.parquet").count()
+    texts = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("text").collect()
+    rows = find_personal_data(spark, f"{data_root}/odd").collect()
+    assert len(rows) == len(texts)
+    for k in ("email", "ip", "card", "phone"):
+        assert sum(r[f"n_{k}"] for r in rows) == sum(s[0] == k for t in texts for s in plain(t["text"]))
