@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import text
+from riskloom.plans.storage import RunTables
 from riskloom.settings import SRC_COLS
 
 KEY_COLS = ("key_company", "key_category", "key_description")
@@ -30,9 +31,9 @@ VALID_COLS = (
 )
 FIRST_COLS = tuple(f"first_{c}" for c in SRC_COLS)
 
-# A trailing `Ltd` / `Ltd.`, optionally after `Pvt` / `Pvt.`, with the white
-# space and one optional comma before it, in any letter case.
-LEGAL_SUFFIX = rf"(?i),?{text.WS}+(pvt\.?{text.WS}+)?ltd\.?$"
+# One or more trailing `Ltd` / `Ltd.`, each optionally after `Pvt` / `Pvt.`, with
+# the white space or comma before them, in any letter case.
+LEGAL_SUFFIX = rf"(?i)((,{text.WS}*|{text.WS}+)(pvt\.?{text.WS}+)?ltd\.?)+$"
 
 
 def with_keys(valid: DataFrame) -> DataFrame:
@@ -60,12 +61,15 @@ def unique_events(valid: DataFrame) -> DataFrame:
 
 
 def duplicate_events(valid: DataFrame) -> DataFrame:
-    """Every later occurrence of a key, with the key and its survivor's src_ columns."""
+    """Every later occurrence of a key, with the key and its survivor's src_ columns.
+
+    Survivors of repeated keys are written first: Spark then knows their size and can
+    split a key that holds a large share of all events over several tasks.
+    """
     keyed = with_keys(valid)
-    firsts = survivors(keyed, SRC_COLS).select(
-        *KEY_COLS, *[F.col(c).alias(f"first_{c}") for c in SRC_COLS]
-    )
-    joined = keyed.join(firsts, list(KEY_COLS), "inner")
+    firsts = keyed.groupBy(*KEY_COLS).agg(F.min(F.struct(*SRC_COLS)).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = firsts.where("n > 1").select(*KEY_COLS, *[F.col(f"first.{c}").alias(f"first_{c}") for c in SRC_COLS])
+    joined = keyed.join(RunTables(valid.sparkSession, "duplicate_events").keep(firsts), list(KEY_COLS))
     same = F.struct(*SRC_COLS) == F.struct(*FIRST_COLS)
     return joined.where(~same).select(*VALID_COLS, *KEY_COLS, *FIRST_COLS)
 

@@ -44,7 +44,6 @@ def read_event_folder(spark: SparkSession, folder: str) -> DataFrame:
     df = (
         spark.read.options(**_READ_OPTIONS)
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
         .schema(schema)
         .csv(root)
     )

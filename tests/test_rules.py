@@ -72,8 +72,8 @@ def _aliases(spark):
 def test_validation_reasons(spark):
     # Rows made up for the test.
     rows = [
-        ("E1", "  acme   corp ", "finance", "4", "0.85", "2026-07-20 10:30:00", "USA", "s", "d"),
-        ("E2", "", "finance", "7", "0.5", "20-07-2026", None, "s", "d"),
+        ("E1", "\tnordhafen  reederei, ", "cyber", " 2.9", ".6", "March 5, 2026", "Usa ", "wire", None),
+        ("E2", None, "esg", "none", "2", "soon", "", None, None),
         ("E3", "b", "esg", "4", "0.5", "20-07-2026", None, "s", "d"),
         ("E4", "b", "cyber", "7", "0.5", "20-07-2026", None, "s", "d"),
         ("E5", "b", "cyber", "4", "1.4", "20-07-2026", None, "s", "d"),
@@ -87,8 +87,9 @@ def test_validation_reasons(spark):
     assert reasons == {"E2": "missing company name", "E3": "invalid category", "E4": "invalid severity",
                        "E5": "invalid confidence", "E6": "invalid published date", "E7": "missing company name"}
     valid = {r["event_id"]: r for r in validation.valid_from_normalized(norm).collect()}
-    assert valid["E1"]["company_name"] == "Acme Corp" and valid["E1"]["category"] == "financial"
-    assert valid["E1"]["country"] == "United States" and valid["E1"]["published_at"] == "2026-07-20T10:30:00Z"
+    assert valid["E1"]["company_name"] == "Nordhafen Reederei" and valid["E1"]["category"] == "cybersecurity"
+    assert (valid["E1"]["severity"], valid["E1"]["confidence"]) == (2, 0.6)
+    assert valid["E1"]["country"] == "United States" and valid["E1"]["published_at"] == "2026-03-05T00:00:00Z"
     assert valid["E8"]["country"] == "Côte D'Ivoire" and valid["E8"]["confidence"] == 0.5
 
 
@@ -121,16 +122,17 @@ def test_dedup_first_in_input_order(spark):
 
 def test_scoring_example(spark):
     as_of = dt.date(2026, 7, 25)
-    cases = [(5, 0.9, 5), (3, 0.8, 15), (2, 0.7, 45), (1, 0.5, 76), (4, 0.6, 106)]
+    # Severity, confidence and age in days: both sides of each age limit, and one event more than counts.
+    cases = [(4, 0.36, 0), (1, 0.875, 7), (5, 0.62, 8), (3, 0.95, 30), (2, 0.15, 31), (5, 1.0, 200)]
     rows = [("csv", "f", i, 0, None, "A", "financial", s, c, (as_of - dt.timedelta(days=d)).isoformat() + "T12:00:00Z",
              None, None, None) for i, (s, c, d) in enumerate(cases)]
-    rows.append(("csv", "f", 99, 0, None, "B", "financial", 3, 0.4,
-                 (as_of - dt.timedelta(days=5)).isoformat() + "T00:00:00Z", None, None, None))
+    rows.append(("csv", "f", 99, 0, None, "B", "financial", 2, 0.55,
+                 (as_of - dt.timedelta(days=12)).isoformat() + "T00:00:00Z", None, None, None))
     scores = scoring.event_scores(_valid(spark, rows), as_of)
     got = sorted(r["event_risk_score"] for r in scores.where("company_name = 'A'").collect())
-    assert got == sorted([90.0, 38.4, 16.8, 6.0, 28.8])
+    assert got == sorted([28.8, 17.5, 49.6, 45.6, 3.6, 60.0])
     comp = {r["company_name"]: (r["company_risk_score"], r["risk_level"]) for r in scoring.company_scores(scores).collect()}
-    assert comp == {"A": (36.0, "LOW"), "B": (24.0, "LOW")}
+    assert comp == {"A": (40.3, "MEDIUM"), "B": (17.6, "LOW")}
 
 
 def test_mean_score_by_level_example(spark):
@@ -196,7 +198,8 @@ def test_feed_stop_rule(spark):
 
 @pytest.mark.parametrize("text_in,expected", [("Acme Ltd.", "Acme"), ("Acme, Ltd", "Acme"), ("Acme Pvt Ltd", "Acme"),
                                               ("Acme pvt. LTD.", "Acme"), ("Ltd Holdings", "Ltd Holdings"),
-                                              ("Acmeltd", "Acmeltd")])
+                                              ("Acmeltd", "Acmeltd"), ("Acme Ltd Ltd.", "Acme"),
+                                              ("Acme,Ltd", "Acme")])
 def test_legal_suffix(spark, text_in, expected):
     df = _valid(spark, [("csv", "f", 1, 0, None, text_in, "financial", 1, 0.5, "2026-01-01T00:00:00Z", None, None,
                          None)])
