@@ -23,35 +23,45 @@ NOT_OBJECT = "not_object"
 _ITEM_SCHEMA = ", ".join(f"{f} string" for f in EVENT_FIELDS)
 
 
+# From the last match on, everything up to a bare number, and the number: strings are passed over whole.
+_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\-0-9]++)*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
 def _first_json_char(body: Column) -> Column:
     # The first character after JSON white space decides the value's type.
     return F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
 
 
-def _is_object_variant(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
+def _results(body: Column) -> tuple[Column, Column]:
+    """Texts of the `results` elements, numbers as written, and whether each is an object.
+
+    A string may hold the text of an object; only the typed parse tells them apart, and it
+    refuses bodies with repeated keys, for which the text decides.
+    """
+    quoted = F.regexp_replace(body, _BARE_NUMBER, r'$1"$2"')
+    texts = F.from_json(quoted, "results array<string>").getField("results")
+    typed = F.try_variant_get(F.try_parse_json(body), "$.results", "array<variant>")
+    kinds = F.transform(typed, lambda v: F.schema_of_variant(v).startswith("OBJECT"))
+    return texts, F.coalesce(kinds, F.transform(texts, lambda t: _first_json_char(t) == "{"))
 
 
 def attempt_outcomes(feed_pages: DataFrame) -> DataFrame:
-    """Classify every fetch attempt; the body is parsed once, map-side."""
-    v = F.try_parse_json("body")
+    """Classify every fetch attempt, map-side.
+
+    A body is valid when it is exactly one JSON value: wrapped in brackets it gives one element.
+    Repeated keys are valid, text after the value is not.
+    """
     status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    is_object = _first_json_char(F.col("body")) == "{"
+    one_value = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")) == 1
     outcome = (
-        F.when(~status_ok | v.isNull(), F.lit(FAILED))
-        .when(~is_object, F.lit(NOT_OBJECT))
+        F.when(~status_ok | ~F.coalesce(one_value, F.lit(False)), F.lit(FAILED))
+        .when(_first_json_char(F.col("body")) != "{", F.lit(NOT_OBJECT))
         .otherwise(F.lit(OK))
     )
-    has_more_v = F.try_variant_get(v, "$.has_more", "variant")
-    has_more = F.when(
-        (outcome == OK) & (F.schema_of_variant(has_more_v) == "BOOLEAN"),
-        F.try_variant_get(has_more_v, "$", "boolean"),
-    )
-    results = F.try_variant_get(v, "$.results", "array<variant>")
-    items = F.when(
-        outcome == OK,
-        F.coalesce(F.size(F.filter(results, _is_object_variant)).cast("bigint"), F.lit(0).cast("bigint")),
-    ).otherwise(F.lit(0).cast("bigint"))
+    has_more = F.when(outcome == OK, F.from_json("body", "has_more boolean").getField("has_more"))
+    _, objects = _results(F.col("body"))
+    found = F.size(F.filter(objects, lambda o: F.coalesce(o, F.lit(False))))
+    items = F.when((outcome == OK) & objects.isNotNull(), found).otherwise(0).cast("bigint")
     return feed_pages.select(
         "feed", "page", "attempt", "fetch_id", "fetched_at", "http_status",
         outcome.alias("outcome"), has_more.alias("has_more"), items.alias("items"),
@@ -109,15 +119,10 @@ def scan_pages(feed_pages: DataFrame) -> DataFrame:
 def page_items(pages_with_body: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Object items of the given page bodies as raw feed events.
 
-    Item fields come from Spark's JSON reader as text: strings decoded,
-    numbers and booleans as their JSON text.  The variant parse tells which
-    array elements are objects.
+    Item fields come from Spark's JSON reader as text: strings decoded, numbers and
+    booleans as they stand in the body.
     """
-    texts = F.from_json("body", "results array<string>").getField("results")
-    kinds = F.transform(
-        F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>"),
-        _is_object_variant,
-    )
+    texts, kinds = _results(F.col("body"))
     exploded = pages_with_body.select(
         *keep, "feed", "page", F.posexplode(F.arrays_zip(texts.alias("text"), kinds.alias("obj"))).alias("pos", "item")
     ).where(F.col("item.obj"))

@@ -196,6 +196,25 @@ def test_feed_stop_rule(spark):
     assert {r["severity"] for r in items if r["src_origin"] == "f1"} == {"3"}
 
 
+def test_feed_bodies_as_written(spark):
+    # Bodies made up for the test.
+    bodies = [
+        '{"results": [{"event_id": 12345678901234567890123, "severity": 1e2, "confidence": 0.610, "description": "a \\"3\\" -4 b"}], "has_more": true}',
+        '{"results": [{"event_id": "E", "severity": -3, "country": null, "tags": [1, 2]}, "{\\"event_id\\": 1}", 7], "has_more": true, "total": 1, "total": 2}',
+        '{"results": [{"event_id": "E"}]} and more',
+        '{"results": [{"event_id": "E"}]}, {}',
+        '{"results": "none", "has_more": "true"}',
+    ]
+    rows = [(i, f"g{i}", 1, 50, 1, dt.datetime(2026, 1, 1), 200, b) for i, b in enumerate(bodies)]
+    fp = spark.createDataFrame(rows, "fetch_id long, feed string, page int, page_size int, attempt int, fetched_at timestamp, http_status int, body string")
+    got = {r["feed"]: (r["outcome"], r["has_more"]) for r in feed.scan_pages(fp).collect()}
+    assert got == {"g0": ("ok", True), "g1": ("ok", True), "g2": ("failed", None), "g3": ("failed", None), "g4": ("ok", None)}
+    items = {(r["src_origin"], r["src_pos"]): r for r in feed.feed_events(fp).collect()}
+    r = items[("g0", 0)]
+    assert (r["event_id"], r["severity"], r["confidence"], r["description"]) == ("12345678901234567890123", "1e2", "0.610", 'a "3" -4 b')
+    assert (items[("g1", 0)]["severity"], items[("g1", 0)]["country"]) == ("-3", None)
+
+
 @pytest.mark.parametrize("text_in,expected", [("Acme Ltd.", "Acme"), ("Acme, Ltd", "Acme"), ("Acme Pvt Ltd", "Acme"),
                                               ("Acme pvt. LTD.", "Acme"), ("Ltd Holdings", "Ltd Holdings"),
                                               ("Acmeltd", "Acmeltd"), ("Acme Ltd Ltd.", "Acme"),
