@@ -72,10 +72,9 @@ def event_id_reuse(keyed: DataFrame) -> DataFrame:
     )
 
 
-def company_name_variants(valid: DataFrame, normalized: DataFrame) -> DataFrame:
-    raw_names = normalized.select(*SRC_COLS, F.col("company_name").alias("raw_company"))
-    joined = valid.select(*SRC_COLS, "company_name").join(raw_names, list(SRC_COLS), "inner")
-    per_variant = joined.groupBy("company_name", "raw_company").agg(F.count(F.lit(1)).alias("n"))
+def company_name_variants(normalized: DataFrame) -> DataFrame:
+    names = normalized.where("reason IS NULL").select(F.col("n_company").alias("company_name"), F.col("company_name").alias("raw_company"))
+    per_variant = names.groupBy("company_name", "raw_company").agg(F.count(F.lit(1)).alias("n"))
     # Most events first, then the smallest text; null spellings sort last.
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("raw_company").isNull().alias("isnull"), "raw_company", "n"))
     return per_variant.groupBy("company_name").agg(

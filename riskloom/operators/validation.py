@@ -69,7 +69,7 @@ def normalize(raw: DataFrame, category_aliases: DataFrame, country_aliases: Data
     return df.withColumn("reason", reason)
 
 
-def valid_from_normalized(norm: DataFrame) -> DataFrame:
+def valid_from_normalized(norm: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return norm.where(F.col("reason").isNull()).select(
         *SRC_COLS,
         "event_id",
@@ -81,6 +81,7 @@ def valid_from_normalized(norm: DataFrame) -> DataFrame:
         F.col("n_country").alias("country"),
         "source",
         "description",
+        *keep,
     )
 
 

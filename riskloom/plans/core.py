@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import dedup, lookups, profiles, scoring, validation
+from riskloom.plans.storage import RunTables
 from riskloom.plans.workload import Workload
-from riskloom.settings import DEFAULT_LIMIT, SRC_COLS
-from riskloom.sources import feed
+from riskloom.settings import DEFAULT_LIMIT
 
 
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,20 +142,18 @@ def search_events(spark: SparkSession, tables_dir: str, country=None, category=N
     return lookups.search_events(Workload(spark, tables_dir).unique, country, category, n)
 
 
+def _answers(w: Workload, as_of) -> DataFrame:
+    """Answers to the whole request log, from profiles and unique events written once."""
+    as_of = w.keep("valid").resolve_as_of(as_of)
+    w.keep("unique")
+    prof = RunTables(w.spark, "lookup_profiles").keep(w.profiles(as_of, keep_scored_name=True))
+    return lookups.answer_requests(w.lookup_requests, prof, w.unique)
+
+
 def answer_lookup_requests(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    w = Workload(spark, tables_dir)
-    return lookups.answer_requests(w.lookup_requests, w.profiles(as_of, keep_scored_name=True), w.unique)
+    return _answers(Workload(spark, tables_dir), as_of)
 
 
 def lookup_traffic_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     w = Workload(spark, tables_dir)
-    answers = lookups.answer_requests(w.lookup_requests, w.profiles(as_of, keep_scored_name=True), w.unique)
-    return lookups.traffic_summary(w.lookup_requests, answers)
-
-
-def feed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw events of the kept feed pages only."""
-    return feed.feed_events(Workload(spark, tables_dir).feed_pages)
-
-
-
+    return lookups.traffic_summary(w.lookup_requests, _answers(w, as_of))

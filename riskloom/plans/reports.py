@@ -11,17 +11,19 @@ from riskloom.sources import feed
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Workload(spark, tables_dir)
-    return audits.reject_reason_counts(w.raw, w.rejected)
+    w = Workload(spark, tables_dir).keep("normalized")
+    return audits.reject_reason_counts(w.normalized, w.rejected)
 
 
 def quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Workload(spark, tables_dir)
+    # CSV events come before all feed items, so the feed decides nothing here.
+    w = Workload(spark, tables_dir, feed_pages=w.feed_pages.where("false")).keep("normalized")
     return audits.quality_by_file(w.csv_rows, w.rejected, w.duplicates, w.unique)
 
 
 def cross_source_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Workload(spark, tables_dir)
+    w = Workload(spark, tables_dir).keep("valid")
     return audits.cross_source_duplicates(w.duplicates, w.unique)
 
 
@@ -30,13 +32,12 @@ def event_id_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Workload(spark, tables_dir)
-    return audits.company_name_variants(w.valid, w.normalized)
+    return audits.company_name_variants(Workload(spark, tables_dir).normalized)
 
 
 def source_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Workload(spark, tables_dir)
-    return audits.source_reliability(w.raw, w.rejected, w.duplicates, w.unique, w.valid)
+    w = Workload(spark, tables_dir).keep("normalized")
+    return audits.source_reliability(w.normalized, w.rejected, w.duplicates, w.unique, w.valid)
 
 
 def arrival_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,5 +111,5 @@ def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame
     from riskloom.operators import dedup
     from riskloom.operators.classify import category_from_description as classify
 
-    w = Workload(spark, tables_dir)
+    w = Workload(spark, tables_dir).keep("normalized")
     return classify(dedup.with_keys(w.unique), w.rejected)

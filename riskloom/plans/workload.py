@@ -2,9 +2,8 @@
 
 `Workload` reads the input tables of a folder and exposes each stage of the
 pipeline as a DataFrame: raw events, normalized fields, valid and rejected
-events, keys, unique and duplicate events, scores and profiles.  Nothing is
-computed until an action runs; `persist_stages()` keeps the validated events
-for jobs that derive several outputs from them.
+events, keys, unique and duplicate events, scores and profiles.  `keep()` writes
+stages that a job reads several times.
 """
 
 from __future__ import annotations
@@ -12,14 +11,17 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.timestamps import iso_to_date
 from riskloom.operators import dedup, profiles, scoring, validation
+from riskloom.plans.storage import RunTables
 from riskloom.sources import feed, landed_csv, tables
 
+#: Stages in the order in which they follow from each other.
+STAGES = ("raw", "normalized", "valid", "rejected", "keyed", "unique", "duplicates")
+
 
 class Workload:
     def __init__(self, spark: SparkSession, tables_dir: str | None = None, *, csv_rows: DataFrame | None = None,
@@ -34,7 +36,6 @@ class Workload:
             tables.COUNTRY_ALIASES: country_aliases,
             tables.LOOKUP_REQUESTS: lookup_requests,
         }
-        self._persisted: list[DataFrame] = []
 
     def table(self, name: str) -> DataFrame:
         df = self._given.get(name)
@@ -106,6 +107,15 @@ class Workload:
     def duplicates(self) -> DataFrame:
         return dedup.duplicate_events(self.valid)
 
+    def keep(self, *stages: str) -> Workload:
+        """Write stages once; all that follow from them read the written tables."""
+        for name in stages:
+            kept = RunTables(self.spark, f"{name}_events").keep(getattr(self, name))
+            for later in STAGES[STAGES.index(name) :]:
+                self.__dict__.pop(later, None)
+            self.__dict__[name] = kept
+        return self
+
     # --- scoring --------------------------------------------------------
     def resolve_as_of(self, as_of=None) -> _dt.date:
         """The given date, or the day after the newest valid publication."""
@@ -120,7 +130,10 @@ class Workload:
         return self.__dict__["_default_as_of"]
 
     def event_scores(self, as_of=None) -> DataFrame:
-        return scoring.event_scores(self.unique, self.resolve_as_of(as_of))
+        if as_of is None and "_default_as_of" not in self.__dict__:
+            self.keep("valid")  # both the date and the scores read them
+        date = self.resolve_as_of(as_of)
+        return scoring.event_scores(self.unique, date)
 
     def top_event_scores(self, as_of=None) -> DataFrame:
         return scoring.top_event_scores(self.event_scores(as_of))
@@ -130,17 +143,3 @@ class Workload:
 
     def profiles(self, as_of=None, keep_scored_name: bool = False) -> DataFrame:
         return profiles.company_profiles(self.company_scores(as_of), self.unique, keep_scored_name)
-
-    # --- materialization -------------------------------------------------
-    def persist_stages(self) -> None:
-        """Keep the normalized events for jobs that read them several times."""
-        norm = self.normalized.persist(StorageLevel.MEMORY_AND_DISK)
-        self.__dict__["normalized"] = norm
-        self._persisted.append(norm)
-        for name in ("valid", "rejected", "keyed", "unique", "duplicates"):
-            self.__dict__.pop(name, None)
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()

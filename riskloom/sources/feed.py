@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.plans.storage import RunTables
 from riskloom.settings import EVENT_FIELDS, FEED_KIND
 
 OK = "ok"
@@ -82,25 +83,28 @@ def page_outcomes(feed_pages: DataFrame) -> DataFrame:
     )
 
 
-def feed_stops(pages: DataFrame) -> DataFrame:
-    """Per feed, the first page number a sequential reader does not take."""
+def feed_stops(pages: DataFrame, keys: tuple[str, ...] = ("feed",)) -> DataFrame:
+    """Per feed (or other `keys`), the first page number a sequential reader does not take."""
     own = pages.select(
-        "feed",
+        *keys,
         F.when(F.col("outcome") != OK, F.col("page"))
         .when(F.col("has_more").isNull() | ~F.col("has_more"), F.col("page") + 1)
         .alias("stop"),
     ).where(F.col("stop").isNotNull())
-    present = pages.select("feed", "page")
+    present = pages.select(*keys, "page")
     # Page 0 stands for "before page 1", so a missing page 1 is found too.
-    starts = present.select("feed").distinct().withColumn("page", F.lit(0))
-    successors = present.unionByName(starts).select("feed", (F.col("page") + 1).alias("page"))
-    gaps = successors.join(present, ["feed", "page"], "left_anti").select("feed", F.col("page").alias("stop"))
-    return own.unionByName(gaps).groupBy("feed").agg(F.min("stop").alias("stop_page"))
+    starts = present.select(*keys).distinct().withColumn("page", F.lit(0))
+    successors = present.unionByName(starts).select(*keys, (F.col("page") + 1).alias("page"))
+    gaps = successors.join(present, [*keys, "page"], "left_anti").select(*keys, F.col("page").alias("stop"))
+    return own.unionByName(gaps).groupBy(*keys).agg(F.min("stop").alias("stop_page"))
 
 
 def scan_pages(feed_pages: DataFrame) -> DataFrame:
-    """Every (feed, page) with its attempts, final status, outcome and kept flag."""
-    pages = page_outcomes(feed_pages)
+    """Every (feed, page) with its attempts, final status, outcome and kept flag.
+
+    Outcomes hold no bodies; they are written first, so bodies are parsed once for them.
+    """
+    pages = RunTables(feed_pages.sparkSession, "feed_pages").keep(page_outcomes(feed_pages))
     stops = feed_stops(pages)
     return pages.join(stops, "feed", "left").select(
         "feed",

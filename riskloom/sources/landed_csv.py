@@ -17,7 +17,7 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["file_name", "line_no"])
 
 
-def csv_events(rows: DataFrame) -> DataFrame:
+def csv_events(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw CSV events with their input-order columns; fields stay raw text."""
     lines = distinct_lines(rows)
     return lines.select(
@@ -26,4 +26,5 @@ def csv_events(rows: DataFrame) -> DataFrame:
         F.col("line_no").cast("bigint").alias("src_page"),
         F.lit(0).cast("bigint").alias("src_pos"),
         *[F.col(f).cast("string").alias(f) for f in EVENT_FIELDS],
+        *keep,
     )
