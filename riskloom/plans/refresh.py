@@ -21,7 +21,7 @@ OUTPUTS = ("valid_events", "rejected_events", "unique_events", "duplicate_events
            "company_profiles")
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -30,13 +30,13 @@ def refresh(workload: Workload, output_dir: str, as_of=None) -> dict[str, DataFr
     """Write every output of a full refresh under `output_dir`; return them read back."""
     as_of = workload.resolve_as_of(as_of) if as_of is not None else _dt.datetime.now(_dt.timezone.utc).date()
     out = output_dir.rstrip("/")
-    norm = _write(workload.normalized, f"{out}/_normalized")
-    valid = _write(validation.valid_from_normalized(norm), f"{out}/valid_events")
-    rejected = _write(validation.rejected_from_normalized(norm), f"{out}/rejected_events")
-    unique = _write(dedup.unique_events(valid), f"{out}/unique_events")
-    duplicates = _write(dedup.duplicate_events(valid), f"{out}/duplicate_events")
-    scores = _write(scoring.company_scores(scoring.event_scores(unique, as_of)), f"{out}/company_scores")
-    prof = _write(profiles.company_profiles(scores, unique), f"{out}/company_profiles")
+    norm = write_table(workload.normalized, f"{out}/_normalized")
+    valid = write_table(validation.valid_from_normalized(norm), f"{out}/valid_events")
+    rejected = write_table(validation.rejected_from_normalized(norm), f"{out}/rejected_events")
+    unique = write_table(dedup.unique_events(valid), f"{out}/unique_events")
+    duplicates = write_table(dedup.duplicate_events(valid), f"{out}/duplicate_events")
+    scores = write_table(scoring.company_scores(scoring.event_scores(unique, as_of)), f"{out}/company_scores")
+    prof = write_table(profiles.company_profiles(scores, unique), f"{out}/company_profiles")
     return dict(valid_events=valid, rejected_events=rejected, unique_events=unique, duplicate_events=duplicates,
                 company_scores=scores, company_profiles=prof)
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import audits, sketches, summaries
+from riskloom.operators import audits, page_versions, sketches, summaries
 from riskloom.plans.workload import Workload
 from riskloom.settings import DEFAULT_TOP_K
-from riskloom.sources import feed
+from riskloom.sources import feed, tables
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +55,10 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.feed_schema_drift(feed.kept_bodies(w.feed_pages, w.scanned_pages))
 
 
+def feed_page_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_versions.page_versions(tables.read_table(spark, tables_dir, tables.FEED_RECORDINGS))
+
+
 def category_mix_per_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.category_mix_per_company(Workload(spark, tables_dir).unique)
 

@@ -46,7 +46,14 @@ def _results(body: Column) -> tuple[Column, Column]:
     return texts, F.coalesce(kinds, F.transform(texts, lambda t: _first_json_char(t) == "{"))
 
 
-def attempt_outcomes(feed_pages: DataFrame) -> DataFrame:
+def item_digests(body: Column) -> Column:
+    """One digest per object item of a body, in order, made from the text of its event fields."""
+    texts, objects = _results(body)
+    items = F.filter(F.arrays_zip(texts.alias("text"), objects.alias("obj")), lambda x: F.coalesce(x["obj"], F.lit(False)))
+    return F.transform(items, lambda x: F.md5(F.to_json(F.from_json(x["text"], _ITEM_SCHEMA)).cast("binary")))
+
+
+def attempt_outcomes(feed_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Classify every fetch attempt, map-side.
 
     A body is valid when it is exactly one JSON value: wrapped in brackets it gives one element.
@@ -65,7 +72,7 @@ def attempt_outcomes(feed_pages: DataFrame) -> DataFrame:
     items = F.when((outcome == OK) & objects.isNotNull(), found).otherwise(0).cast("bigint")
     return feed_pages.select(
         "feed", "page", "attempt", "fetch_id", "fetched_at", "http_status",
-        outcome.alias("outcome"), has_more.alias("has_more"), items.alias("items"),
+        outcome.alias("outcome"), has_more.alias("has_more"), items.alias("items"), *keep,
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CSV_ROWS = "risk_csv_rows"
 FEED_PAGES = "feed_pages"
+FEED_RECORDINGS = "feed_recordings"
 LOOKUP_REQUESTS = "lookup_requests"
 CATEGORY_ALIASES = "category_aliases"
 COUNTRY_ALIASES = "country_aliases"
