@@ -183,9 +183,10 @@ def _links(radius: int):
         ends = np.append(cuts, len(group)) if last else cuts
         start, out = 0, []
         for end in ends:
-            if end - start >= BLOCK_ROWS or (last and end == len(group)):
+            # Pairs of chunks share no block with whole groups, whose rows are all compared with each other.
+            if end - start >= BLOCK_ROWS or end == len(group) or (side[end] < 0) != (side[end - 1] < 0):
                 part = slice(start, end)
-                left = side[part] == 0 if (side[part] >= 0).any() else None
+                left = side[part] == 0 if side[start] >= 0 else None
                 a, b = _block_links(prints[part].view(np.uint64), left, radius)
                 out.append((doc[part][a], doc[part][b]))
                 start = end

@@ -84,3 +84,16 @@ def test_large_groups_split_without_losing_links(spark):
         for a, b in edges:
             label[a] = label[b] = min(label[a], label[b])
     assert label == plain_components(dict(rows))
+
+
+def test_split_groups_leave_small_groups_whole(spark):
+    """Each pair differs in four bands, so its two fingerprints meet in one small group only."""
+    rng = random.Random(9)
+    prints = [rng.getrandbits(42) for _ in range(60)]  # all share the two highest bands: one group that is split
+    for _ in range(200):
+        one = rng.getrandbits(63)
+        prints += [one, one ^ sum(1 << start + rng.randrange(10) for start in rng.sample([0, 11, 21, 32, 43, 53], 4))]
+    unique = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint long")
+    found = nd.links(unique, RunTables(spark, "test"), group_rows=16).collect()
+    a, b = (np.array([r[end] for r in found], dtype=np.int64) for end in ("a", "b"))
+    assert dict(enumerate(nd.joined(len(prints), a, b).tolist())) == plain_components(dict(enumerate(prints)))
