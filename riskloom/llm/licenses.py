@@ -3,7 +3,8 @@
 A text is reduced to its words, ASCII letters lower-cased, one space apart, so a
 rule need not care for punctuation or line breaks.  Every license has a name
 pattern, and `TEMPLATES` turn it into rules: identifiers, grants, addresses and plain mentions, from
-the most to the least certain.  Rules of a license run only where its keyword occurs.
+the most to the least certain.  A rule runs only where one of its keywords occurs, literal
+parts that are taken from its pattern.
 
 Where detections overlap, priority decides: one that lies inside a detection of a
 higher priority, or inside a longer one of the same, is dropped.  Phrases that a caller
@@ -28,63 +29,63 @@ from pyspark.sql import functions as F
 #: Phrases that always count, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label: (keyword that any text under this license has, pattern of its name in normalised words).
+#: Label: pattern of the license's name in normalised words.
 LICENSES = {
-    "mit": ("mit", "(?:mit|expat) licen[cs]e"),
-    "mit-0": ("mit", "mit (?:no attribution|0)"),
-    "apache-1.1": ("apache", "apache (?:software )?licen[cs]e (?:version |v)?1 1"),
-    "apache-2": ("apache", "apache (?:software )?(?:licen[cs]e )?(?:version |v)?2(?: 0)?"),
-    "bsd-2-clause": ("bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?"),
-    "bsd-3-clause": ("bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[cs]e)?"),
-    "bsd-4-clause": ("bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[cs]e)?"),
-    "gpl-1": ("g", "(?:gnu )?(?:general public licen[cs]e|gpl)(?: version| v)? ?1(?: 0)?"),
-    "gpl-2": ("g", "(?:gnu )?(?:general public licen[cs]e|gpl)(?: version| v)? ?2(?: 0)?"),
-    "gpl-3": ("g", "(?:gnu )?(?:general public licen[cs]e|gpl)(?: version| v)? ?3(?: 0)?"),
-    "gpl": ("g", "(?:gnu (?:general public licen[cs]e|gpl)|gpl)"),
-    "lgpl-2.1": ("l", "(?:gnu )?(?:lesser general public licen[cs]e|lgpl)(?: version| v)? ?2 1"),
-    "lgpl-3": ("l", "(?:gnu )?(?:lesser general public licen[cs]e|lgpl)(?: version| v)? ?3(?: 0)?"),
-    "lgpl": ("l", "(?:gnu (?:lesser|library) general public licen[cs]e|lgpl)"),
-    "agpl-3": ("a", "(?:gnu )?(?:affero general public licen[cs]e|agpl)(?: version| v)? ?3(?: 0)?"),
-    "agpl": ("a", "(?:gnu affero general public licen[cs]e|agpl)"),
-    "gfdl": ("free documentation", "gnu free documentation licen[cs]e"),
-    "mpl-1.1": ("m", "(?:mozilla public licen[cs]e|mpl)(?: version| v)? ?1 1"),
-    "mpl-2": ("m", "(?:mozilla public licen[cs]e|mpl)(?: version| v)? ?2(?: 0)?"),
-    "epl-1": ("e", "(?:eclipse public licen[cs]e|epl)(?: version| v)? ?1(?: 0)?"),
-    "epl-2": ("e", "(?:eclipse public licen[cs]e|epl)(?: version| v)? ?2(?: 0)?"),
-    "eupl": ("e", "(?:european union public licen[cs]e|eupl)(?:(?: version| v)? ?1 [12])?"),
-    "cddl": ("c", "(?:common development and distribution licen[cs]e|cddl)(?:(?: version| v)? ?1 [01])?"),
-    "cpl": ("common public", "common public licen[cs]e"),
-    "isc": ("isc", "isc licen[cs]e"),
-    "zlib": ("zlib", "zlib(?: libpng)? licen[cs]e"),
-    "libpng": ("libpng", "libpng licen[cs]e"),
-    "boost": ("boost", "boost software licen[cs]e"),
-    "artistic-1": ("artistic", "artistic licen[cs]e(?: version| v)? ?1(?: 0)?"),
-    "artistic-2": ("artistic", "artistic licen[cs]e(?: version| v)? ?2(?: 0)?"),
-    "python": ("python", "python software foundation licen[cs]e"),
-    "php": ("php", "php licen[cs]e"),
-    "ruby": ("ruby", "ruby licen[cs]e"),
-    "openssl": ("openssl", "openssl licen[cs]e"),
-    "postgresql": ("postgresql", "postgresql licen[cs]e"),
-    "unlicense": ("unlicense", "(?:the )?unlicense"),
-    "wtfpl": ("wtfpl", "wtfpl"),
-    "ofl": ("font licen", "(?:sil )?open font licen[cs]e"),
-    "odbl": ("o", "(?:open database licen[cs]e|odbl)"),
-    "odc-by": ("open data commons", "open data commons attribution licen[cs]e"),
-    "ms-pl": ("microsoft", "microsoft public licen[cs]e"),
-    "ms-rl": ("microsoft", "microsoft reciprocal licen[cs]e"),
-    "busl": ("business source", "business source licen[cs]e"),
-    "sspl": ("server side public", "server side public licen[cs]e"),
-    "elastic": ("elastic", "elastic licen[cs]e"),
-    "openrail": ("rail", "(?:bigscience |creativeml )?open ?rail(?: m)?(?: licen[cs]e)?"),
-    "cc0": ("c", "(?:cc0|cc zero|creative commons zero)(?: 1 0)?"),
-    "cc-by": ("c", "(?:cc by|creative commons attribution)(?: [1-4] [05])?"),
-    "cc-by-sa": ("c", "(?:cc by sa|creative commons attribution share ?alike)(?: [1-4] [05])?"),
-    "cc-by-nd": ("c", "(?:cc by nd|creative commons attribution no ?deriv(?:ative)?s)(?: [1-4] [05])?"),
-    "cc-by-nc": ("c", "(?:cc by nc|creative commons attribution non ?commercial)(?: [1-4] [05])?"),
-    "cc-by-nc-sa": ("c", "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: [1-4] [05])?"),
-    "cc-by-nc-nd": ("c", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s)(?: [1-4] [05])?"),
-    "public-domain": ("public domain", "(?:the )?public domain"),
-    "all-rights-reserved": ("rights reserved", "all rights reserved"),
+    "mit": "(?:mit licen[cs]e|expat licen[cs]e)",
+    "mit-0": "mit (?:no attribution|0)",
+    "apache-1.1": "apache (?:software )?licen[cs]e (?:version |v)?1 1",
+    "apache-2": "apache (?:software )?(?:licen[cs]e )?(?:version |v)?2(?: 0)?",
+    "bsd-2-clause": "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?",
+    "bsd-3-clause": "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[cs]e)?",
+    "bsd-4-clause": "(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[cs]e)?",
+    "gpl-1": "(?:gnu )?(?:general public licen[cs]e|gpl)(?: version| v)? ?1(?: 0)?",
+    "gpl-2": "(?:gnu )?(?:general public licen[cs]e|gpl)(?: version| v)? ?2(?: 0)?",
+    "gpl-3": "(?:gnu )?(?:general public licen[cs]e|gpl)(?: version| v)? ?3(?: 0)?",
+    "gpl": "(?:gnu general public licen[cs]e|gnu gpl|gpl)",
+    "lgpl-2.1": "(?:gnu )?(?:lesser general public licen[cs]e|lgpl)(?: version| v)? ?2 1",
+    "lgpl-3": "(?:gnu )?(?:lesser general public licen[cs]e|lgpl)(?: version| v)? ?3(?: 0)?",
+    "lgpl": "(?:gnu lesser general public licen[cs]e|gnu library general public licen[cs]e|lgpl)",
+    "agpl-3": "(?:gnu )?(?:affero general public licen[cs]e|agpl)(?: version| v)? ?3(?: 0)?",
+    "agpl": "(?:gnu affero general public licen[cs]e|agpl)",
+    "gfdl": "gnu free documentation licen[cs]e",
+    "mpl-1.1": "(?:mozilla public licen[cs]e|mpl)(?: version| v)? ?1 1",
+    "mpl-2": "(?:mozilla public licen[cs]e|mpl)(?: version| v)? ?2(?: 0)?",
+    "epl-1": "(?:eclipse public licen[cs]e|epl)(?: version| v)? ?1(?: 0)?",
+    "epl-2": "(?:eclipse public licen[cs]e|epl)(?: version| v)? ?2(?: 0)?",
+    "eupl": "(?:european union public licen[cs]e|eupl)(?:(?: version| v)? ?1 [12])?",
+    "cddl": "(?:common development and distribution licen[cs]e|cddl)(?:(?: version| v)? ?1 [01])?",
+    "cpl": "common public licen[cs]e",
+    "isc": "isc licen[cs]e",
+    "zlib": "(?:zlib licen[cs]e|zlib libpng licen[cs]e)",
+    "libpng": "libpng licen[cs]e",
+    "boost": "boost software licen[cs]e",
+    "artistic-1": "artistic licen[cs]e(?: version| v)? ?1(?: 0)?",
+    "artistic-2": "artistic licen[cs]e(?: version| v)? ?2(?: 0)?",
+    "python": "python software foundation licen[cs]e",
+    "php": "php licen[cs]e",
+    "ruby": "ruby licen[cs]e",
+    "openssl": "openssl licen[cs]e",
+    "postgresql": "postgresql licen[cs]e",
+    "unlicense": "(?:the )?unlicense",
+    "wtfpl": "wtfpl",
+    "ofl": "(?:sil )?open font licen[cs]e",
+    "odbl": "(?:open database licen[cs]e|odbl)",
+    "odc-by": "open data commons attribution licen[cs]e",
+    "ms-pl": "microsoft public licen[cs]e",
+    "ms-rl": "microsoft reciprocal licen[cs]e",
+    "busl": "business source licen[cs]e",
+    "sspl": "server side public licen[cs]e",
+    "elastic": "elastic licen[cs]e",
+    "openrail": "(?:bigscience |creativeml )?(?:openrail|open rail)(?: m)?(?: licen[cs]e)?",
+    "cc0": "(?:cc0|cc zero|creative commons zero)(?: 1 0)?",
+    "cc-by": "(?:cc by|creative commons attribution)(?: [1-4] [05])?",
+    "cc-by-sa": "(?:cc by sa|creative commons attribution share ?alike)(?: [1-4] [05])?",
+    "cc-by-nd": "(?:cc by nd|creative commons attribution no ?deriv(?:ative)?s)(?: [1-4] [05])?",
+    "cc-by-nc": "(?:cc by nc|creative commons attribution non ?commercial)(?: [1-4] [05])?",
+    "cc-by-nc-sa": "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: [1-4] [05])?",
+    "cc-by-nc-nd": "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s)(?: [1-4] [05])?",
+    "public-domain": "(?:the )?public domain",
+    "all-rights-reserved": "all rights reserved",
 }
 
 #: Priority, certainty and pattern of the rules made for every license; NAME is its name pattern.
@@ -112,11 +113,8 @@ ADDRESSES = {
     "cc-by-nc-nd": "creativecommons org licenses by nc nd [1-4] [05]",
 }
 
-#: A text without any of these holds no rule's match.
-GATE = re.compile(
-    rb"licen|gpl|spdx|cc by|cc0|cc zero|creative ?commons|public domain|rights reserved|apache|wtfpl| bsd | freebsd |"
-    rb" mit | mpl | epl | eupl | cddl | odbl | open ?rail "
-)
+#: Parts that many keywords share.  A text without any of them, nor a keyword that has none, holds no rule's match.
+STEMS = ("licen", "gpl", "creative", "cc by", " bsd")
 
 #: Byte -> lower-cased byte of a word, or space: ASCII digits and letters and all of other scripts are word characters.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -124,7 +122,7 @@ WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)
 
 class Rule(NamedTuple):
     label: str
-    keyword: bytes
+    keywords: frozenset[bytes]
     priority: int
     score: float
     pattern: re.Pattern
@@ -138,18 +136,44 @@ class Found(NamedTuple):
     phrase: bool
 
 
+def keywords(pattern: str) -> frozenset[bytes]:
+    """Literal parts of a pattern, of which each of its matches holds at least one.
+
+    Groups hold alternatives; only optional groups may hold other groups.  Matches begin after a space.
+    """
+    gap, before = "\0", ""
+    while before != pattern:
+        before, pattern = pattern, re.sub(r"\(\?:[^()]*\)\?|\[[^]]*\]\??|[^()\]]\?", gap, pattern)
+    pattern = re.sub(r"\A\(\?:[^()]*", lambda m: m[0].replace("(?:", "(?: ").replace("|", "| "), pattern)
+    pattern = pattern if pattern[0] in f"({gap}" else f" {pattern}"
+    parts = [p.removeprefix("(?:").split("|") for p in re.split(r"(\(\?:[^()]*)\)", pattern)]
+    choices = [{max(form.split(gap), key=len) for form in part} for part in parts]
+    return frozenset(k.encode() for k in max(choices, key=lambda c: min(map(len, c))))
+
+
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
-    out = []
-    for label, (keyword, name) in LICENSES.items():
-        out += [
-            Rule(label, keyword.encode(), priority, score, re.compile(f"(?<= )(?:{form.replace('NAME', f'(?:{name})')})(?= )".encode()))
-            for priority, score, form in TEMPLATES
-        ]
-    out += [Rule(label, b" org ", 4, 0.9, re.compile(f"(?<= )(?:{form})(?= )".encode())) for label, form in ADDRESSES.items()]
+    forms = [
+        (label, keywords(name), priority, score, form.replace("NAME", f"(?:{name})"))
+        for label, name in LICENSES.items() for priority, score, form in TEMPLATES
+    ]
+    forms += [(label, keywords(form), 4, 0.9, form) for label, form in ADDRESSES.items()]
+    out = [Rule(*head, re.compile(f"(?<= )(?:{form})(?= )".encode())) for *head, form in forms]
     return sorted(out, key=lambda r: -r.priority)
 
 
+@lru_cache(maxsize=1)
+def gate() -> list[bytes]:
+    """Parts of which every text that holds a keyword has one."""
+    stems = [s.encode() for s in STEMS]
+    return stems + sorted(k for k in _all_keywords() if not any(s in k for s in stems))
+
+
+@lru_cache(maxsize=1)
+def _all_keywords() -> frozenset[bytes]:
+    return frozenset().union(*(r.keywords for r in rules()))
+
+
 def _kept(matches: list[tuple[int, int, int, Rule]]) -> list[tuple[int, int, Rule]]:
     """Of (-priority, start, -end, rule), those inside no earlier priority's match and no longer one of their own."""
     kept: list[tuple[int, int, Rule]] = []
@@ -177,9 +201,9 @@ def scan(text: str | None, phrases: dict[str, str] = PHRASES) -> tuple[int, list
         wanted, at = f" {phrase} ".encode(), -1
         while (at := line.find(wanted, at + 1)) >= 0:
             places.append((at + 1, at + len(wanted) - 1, label, 1.0, True))
-    if GATE.search(line):
-        present = {k: k in line for k in {r.keyword for r in rules()}}
-        matches = [(-r.priority, *_span(m), r) for r in rules() if present[r.keyword] for m in r.pattern.finditer(line)]
+    if any(part in line for part in gate()):
+        present = {k for k in _all_keywords() if k in line}
+        matches = [(-r.priority, *_span(m), r) for r in rules() if not present.isdisjoint(r.keywords) for m in r.pattern.finditer(line)]
         places += [(a, b, r.label, r.score, False) for a, b, r in _kept(matches)]
     out, word, last = [], 0, 1
     for start, end, label, score, phrase in sorted(places):

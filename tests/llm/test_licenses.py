@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from riskloom.llm.licenses import PHRASES, licenses, rules, scan, scan_licenses
+from riskloom.llm.licenses import PHRASES, gate, licenses, rules, scan, scan_licenses
 
 
 def labels(text):
@@ -40,6 +40,27 @@ def test_rules_and_suppression():
     assert {t: labels(t) for t in cases} == cases
 
 
+def sample(pattern, rng):
+    """A random text that a rule's pattern matches."""
+    text = pattern.removeprefix("(?<= )").removesuffix("(?= )")
+    while m := re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|([^()\]])\?", text):
+        group, maybe, chars, maybe_char, char = m.groups()
+        one = rng.choice(group.split("|")) if group is not None else rng.choice(chars.replace("-", "")) if chars else char
+        drop = (maybe or maybe_char or char) and rng.random() < 0.5
+        text = text[: m.start()] + ("" if drop else one) + text[m.end() :]
+    return f" {text} ".encode()
+
+
+def test_no_rule_is_kept_from_its_own_texts():
+    assert labels("Released under MPL2.0") == ["mpl-2"] and labels("Expat License") == ["mit"]
+    rng = random.Random(4)
+    for rule in rules():
+        for _ in range(40):
+            text = sample(rule.pattern.pattern.decode(), rng)
+            assert rule.pattern.search(text), (rule, text)
+            assert any(k in text for k in rule.keywords) and any(part in text for part in gate()), (rule, text)
+
+
 def test_tables(spark, data_root):
     schema = "doc_id long, text string, found string"
     long_text = "licensed under the mit license. " * 20_000
