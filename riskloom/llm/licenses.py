@@ -3,7 +3,8 @@
 A text is reduced to its words, ASCII letters lower-cased, one space apart, so a
 rule need not care for punctuation or line breaks.  Every license has a name
 pattern, and `TEMPLATES` turn it into rules: identifiers, grants, addresses and plain mentions, from
-the most to the least certain.  A rule runs only where one of its keywords occurs, literal
+the most to the least certain.  `WORDINGS` adds rules for what the licenses themselves say, so
+a text that carries a license without naming it is found too; they rank above plain mentions.  A rule runs only where one of its keywords occurs, literal
 parts that are taken from its pattern.
 
 Where detections overlap, priority decides: one that lies inside a detection of a
@@ -26,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.license_wordings import WORDINGS
+
 #: Phrases that always count, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -114,7 +117,7 @@ ADDRESSES = {
 }
 
 #: Parts that many keywords share.  A text without any of them, nor a keyword that has none, holds no rule's match.
-STEMS = ("licen", "gpl", "creative", "cc by", " bsd")
+STEMS = ("licen", "gpl", "creative", "cc by", " bsd", "software", "copyright", "permi", "distribut", "public domain")
 
 #: Byte -> lower-cased byte of a word, or space: ASCII digits and letters and all of other scripts are word characters.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -143,7 +146,7 @@ def keywords(pattern: str) -> frozenset[bytes]:
     """
     gap, before = "\0", ""
     while before != pattern:
-        before, pattern = pattern, re.sub(r"\(\?:[^()]*\)\?|\[[^]]*\]\??|[^()\]]\?", gap, pattern)
+        before, pattern = pattern, re.sub(r"\(\?:[^()]*\)\?|\[[^]]*\]\??|\.\{[^}]*\}|[^()\]]\?", gap, pattern)
     pattern = re.sub(r"\A\(\?:[^()]*", lambda m: m[0].replace("(?:", "(?: ").replace("|", "| "), pattern)
     pattern = pattern if pattern[0] in f"({gap}" else f" {pattern}"
     parts = [p.removeprefix("(?:").split("|") for p in re.split(r"(\(\?:[^()]*)\)", pattern)]
@@ -158,6 +161,7 @@ def rules() -> list[Rule]:
         for label, name in LICENSES.items() for priority, score, form in TEMPLATES
     ]
     forms += [(label, keywords(form), 4, 0.9, form) for label, form in ADDRESSES.items()]
+    forms += [(label, keywords(form), 3, 0.9, form) for label, wordings in WORDINGS.items() for form in wordings]
     out = [Rule(*head, re.compile(f"(?<= )(?:{form})(?= )".encode())) for *head, form in forms]
     return sorted(out, key=lambda r: -r.priority)
 

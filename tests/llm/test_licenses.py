@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from riskloom.llm.license_wordings import WORDINGS
 from riskloom.llm.licenses import PHRASES, gate, licenses, rules, scan, scan_licenses
 
 
@@ -40,9 +41,23 @@ def test_rules_and_suppression():
     assert {t: labels(t) for t in cases} == cases
 
 
+def test_licenses_are_known_by_their_wording():
+    cases = {
+        "Redistribution and use in source and binary forms, with or without\n modification, are permitted. All rights reserved.": ["all-rights-reserved", "bsd"],
+        "Permission to use, copy, modify, and/or distribute this software for any\n# purpose": ["isc"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": ["mit"],
+        "it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License": ["gpl-3"],
+        "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.": ["zlib"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "The software is free of charge; ask for permission to use it.": [],
+    }
+    assert {t: labels(t) for t in cases} == cases
+    assert sum(map(len, WORDINGS.values())) > 200 and {r.label for r in rules()} >= set(WORDINGS)
+
+
 def sample(pattern, rng):
     """A random text that a rule's pattern matches."""
-    text = pattern.removeprefix("(?<= )").removesuffix("(?= )")
+    text = re.sub(r"\.\{[^}]*\}", "some name", pattern.removeprefix("(?<= )").removesuffix("(?= )"))
     while m := re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|([^()\]])\?", text):
         group, maybe, chars, maybe_char, char = m.groups()
         one = rng.choice(group.split("|")) if group is not None else rng.choice(chars.replace("-", "")) if chars else char
