@@ -9,6 +9,7 @@ from riskloom.functions import text
 from riskloom.functions.quantiles import exact_percentiles
 from riskloom.functions.timestamps import iso_to_instant
 from riskloom.settings import EVENT_FIELDS, LATE_HOURS, SRC_COLS
+from riskloom.sources.feed import item_fields
 
 
 def reject_reason_counts(raw: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -164,13 +165,7 @@ def feed_health(feed_pages: DataFrame, scanned: DataFrame) -> DataFrame:
 
 def feed_schema_drift(kept_bodies: DataFrame) -> DataFrame:
     """Per feed and field: items with an unexpected field or without an expected one."""
-    from riskloom.sources.feed import _is_object_variant
-
-    items = kept_bodies.select(
-        "feed",
-        F.explode(F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")).alias("item"),
-    ).where(_is_object_variant(F.col("item")))
-    keys = items.select("feed", F.map_keys(F.try_variant_get("item", "$", "map<string,variant>")).alias("keys"))
+    keys = kept_bodies.select("feed", F.explode(item_fields(F.col("body"))).alias("keys"))
     expected = F.array(*[F.lit(f) for f in EVENT_FIELDS])
     extra = keys.select("feed", F.explode(F.array_except("keys", expected)).alias("field"), F.lit("extra").alias("kind"))
     missing = keys.select("feed", F.explode(F.array_except(expected, "keys")).alias("field"), F.lit("missing").alias("kind"))

@@ -33,6 +33,12 @@ _WRITE_OPTIONS = {
 }
 
 
+def _absolute_path(spark: SparkSession, folder: str) -> str:
+    """The folder's path from the root of its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+
+
 def read_event_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line of every CSV file under `folder`, in file order.
 
@@ -50,9 +56,11 @@ def read_event_folder(spark: SparkSession, folder: str) -> DataFrame:
     # The row id is taken on the scan itself: it increases through each file.
     scanned = df.select("*", F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_seq"))
     w = Window.partitionBy("_path").orderBy("_seq")
-    anchor = root.split("://", 1)[-1].rstrip("/") + "/"
+    # Spark gives the path as a URI: percent-escapes are undone, a plus sign stands for itself.
+    path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    inside = _absolute_path(spark, root) + "/"
     return scanned.select(
-        F.substring_index("_path", anchor, -1).alias("file_name"),
+        F.substring(path, F.instr(path, inside) + len(inside), F.length(path)).alias("file_name"),
         F.row_number().over(w).cast("bigint").alias("line_no"),
         *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in EVENT_FIELDS],
     )

@@ -23,7 +23,6 @@ NOT_OBJECT = "not_object"
 
 _ITEM_SCHEMA = ", ".join(f"{f} string" for f in EVENT_FIELDS)
 
-
 # From the last match on, everything up to a bare number, and the number: strings are passed over whole.
 _BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\-0-9]++)*+)(-?[0-9][0-9.eE+\-]*+)'
 
@@ -33,6 +32,18 @@ def _first_json_char(body: Column) -> Column:
     return F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
 
 
+def _is_json(body: Column) -> Column:
+    """Whether a body is exactly one JSON value; repeated keys are valid, text after the value is not.
+
+    The body is read as the first of two array elements, the second being its own digest,
+    so a body that closes the array itself or leaves it open does not give the two.
+    """
+    mark = F.md5(body)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
+    return F.coalesce((F.size(found) == 2) & (F.get(found, F.lit(1)) == mark), F.lit(False))
+
+
 def _results(body: Column) -> tuple[Column, Column]:
     """Texts of the `results` elements, numbers as written, and whether each is an object.
 
@@ -46,23 +57,28 @@ def _results(body: Column) -> tuple[Column, Column]:
     return texts, F.coalesce(kinds, F.transform(texts, lambda t: _first_json_char(t) == "{"))
 
 
-def item_digests(body: Column) -> Column:
-    """One digest per object item of a body, in order, made from the text of its event fields."""
+def _object_items(body: Column) -> Column:
+    """Texts of those `results` elements that are objects, in order."""
     texts, objects = _results(body)
     items = F.filter(F.arrays_zip(texts.alias("text"), objects.alias("obj")), lambda x: F.coalesce(x["obj"], F.lit(False)))
-    return F.transform(items, lambda x: F.md5(F.to_json(F.from_json(x["text"], _ITEM_SCHEMA)).cast("binary")))
+    return F.transform(items, lambda x: x["text"])
 
 
-def attempt_outcomes(feed_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Classify every fetch attempt, map-side.
+def item_fields(body: Column) -> Column:
+    """The field names of each object item of a body, each name once."""
+    return F.transform(_object_items(body), lambda t: F.array_distinct(F.json_object_keys(t)))
 
-    A body is valid when it is exactly one JSON value: wrapped in brackets it gives one element.
-    Repeated keys are valid, text after the value is not.
-    """
+
+def item_digests(body: Column) -> Column:
+    """One digest per object item of a body, in order, made from the text of its event fields."""
+    return F.transform(_object_items(body), lambda t: F.md5(F.to_json(F.from_json(t, _ITEM_SCHEMA)).cast("binary")))
+
+
+def attempt_outcomes(feed_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Classify every fetch attempt, map-side."""
     status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    one_value = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")) == 1
     outcome = (
-        F.when(~status_ok | ~F.coalesce(one_value, F.lit(False)), F.lit(FAILED))
+        F.when(~status_ok | ~_is_json(F.col("body")), F.lit(FAILED))
         .when(_first_json_char(F.col("body")) != "{", F.lit(NOT_OBJECT))
         .otherwise(F.lit(OK))
     )

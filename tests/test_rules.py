@@ -136,11 +136,12 @@ def test_scoring_example(spark):
 
 
 def test_mean_score_by_level_example(spark):
-    df = spark.createDataFrame([("a", 82.3, "HIGH"), ("b", 75.8, "high"), ("c", 51.4, "MEDIUM"), ("d", 35.2, "LOW"),
-                                ("e", 10.0, "critical"), ("f", None, "LOW")],
+    # Scores made up for the test: two LOW ones, none MEDIUM, and rows that no level takes.
+    df = spark.createDataFrame([("Quill Bay", 12.5, "low"), ("Norrland Ferries", 31.0, "LOW"), ("Ada & Sons", 91.25, "High"),
+                                ("Tern", 64.0, ""), ("Osk", None, "MEDIUM"), ("Brix", 55.0, None)],
                                "company_name string, company_risk_score double, risk_level string")
     got = [(r[0], r[1], r[2]) for r in scoring.mean_score_by_level(spark, df).collect()]
-    assert got == [("LOW", 1, 35.2), ("MEDIUM", 1, 51.4), ("HIGH", 2, 79.05)]
+    assert got == [("LOW", 2, 21.75), ("MEDIUM", 0, 0.0), ("HIGH", 1, 91.25)]
     empty = scoring.mean_score_by_level(spark, df.where("false")).collect()
     assert [(r[0], r[1], r[2]) for r in empty] == [("LOW", 0, 0.0), ("MEDIUM", 0, 0.0), ("HIGH", 0, 0.0)]
 
