@@ -162,13 +162,13 @@ def train(rows: np.ndarray, labels: np.ndarray, languages: int, steps: int = STE
 
 def training_pieces(docs: DataFrame) -> DataFrame:
     """(lang, text) pieces of labelled documents, a bounded number for each language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    labelled = docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    chosen = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= DOCS_PER_LANGUAGE)
+    labelled = docs.select("lang", "text", F.xxhash64("text").alias("hash")).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     room = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1
-    start = F.pmod(F.xxhash64("text", "i"), room).cast("int") + 1
-    pieces = chosen.select("lang", "text", F.explode(F.array(*map(F.lit, range(PIECES)))).alias("i"))
-    return pieces.select("lang", F.substring("text", start, F.lit(WINDOW)).alias("text")).distinct()
+    places = [F.pmod(F.xxhash64("hash", F.lit(i)), room).cast("int") + 1 for i in range(PIECES)]
+    pieces = F.array_distinct(F.array(*[F.substring("text", at, F.lit(WINDOW)) for at in places]))
+    order = Window.partitionBy("lang").orderBy("hash", "pieces")
+    chosen = labelled.select("lang", "hash", pieces.alias("pieces")).withColumn("n", F.row_number().over(order))
+    return chosen.where(F.col("n") <= DOCS_PER_LANGUAGE).select("lang", F.explode("pieces").alias("text")).distinct()
 
 
 def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -55,8 +55,11 @@ def _numbered(rows: DataFrame, order: list[str], tables: RunTables) -> DataFrame
 
 
 def _levels(nodes: DataFrame, tables: RunTables) -> tuple[list[DataFrame], DataFrame]:
-    """All levels of the trees in `nodes` (tree, slot, size, node), each with siblings, and (tree, node) of the roots."""
-    levels, roots = [], nodes.where("size = 1").select("tree", "node")
+    """All levels of the trees in `nodes` (tree, slot, size, node), each with siblings, and the roots.
+
+    A root's `height` is the number of levels below it.
+    """
+    levels, roots = [], nodes.where("size = 1").select("tree", "node", F.lit(0).alias("height"))
     widest = nodes.agg(F.max("size")).first()[0] or 0
     while widest > 1:
         siblings = nodes.select("tree", F.col("slot").bitwiseXOR(F.lit(1)).alias("slot"), F.col("node").alias("sibling"))
@@ -66,7 +69,7 @@ def _levels(nodes: DataFrame, tables: RunTables) -> tuple[list[DataFrame], DataF
             "tree", F.shiftright("slot", 1).alias("slot"), F.shiftright(F.col("size") + 1, 1).alias("size"),
             digest(F.col("node"), F.coalesce("sibling", F.lit(""))).alias("node"),
         )
-        roots = roots.unionByName(nodes.where("size = 1").select("tree", "node"))
+        roots = roots.unionByName(nodes.where("size = 1").select("tree", "node", F.lit(len(levels)).alias("height")))
         widest = (widest + 1) // 2
     return levels, roots
 
@@ -81,13 +84,15 @@ def _below(level: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _with_steps(leaves: DataFrame, levels: list[DataFrame], above: DataFrame, tables: RunTables) -> DataFrame:
-    """All leaves with the siblings met up to the top; `above` has (tree, steps) from each tree's root on."""
-    ends = above.select("tree", F.lit(0).cast("long").alias("slot"), "steps")
-    known = ends
-    for i, level in enumerate(reversed(levels[1:]), start=1):
-        lower = ends.join(level.select("tree").distinct(), "tree", "left_anti")  # trees that end further down
-        known = _below(level, known).select("tree", "slot", "steps").unionByName(lower.select("tree", "slot", "steps"))
-        if i % 6 == 0:
+    """All leaves with the siblings met up to the top; `above` has (tree, height, steps) from each tree's root on."""
+
+    def ends(height: int) -> DataFrame:
+        return above.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("slot"), "steps")
+
+    known = ends(len(levels))
+    for height in range(len(levels) - 1, 0, -1):
+        known = _below(levels[height], known).select("tree", "slot", "steps").unionByName(ends(height))
+        if height % 6 == 0:
             known = tables.keep(known)
     lone = leaves.where("size = 1").join(above.select("tree", "steps"), "tree")
     if not levels:
@@ -107,12 +112,14 @@ def manifest(docs: DataFrame, tampered: Column | None = None) -> DataFrame:
     leaves = docs.select("doc_id", tree.alias("tree"), leaf().alias("node"), (leaf() if tampered is None else tampered).alias("found"))
     leaves = tables.keep(_numbered(leaves, ["doc_id", "node", "found"], tables))
     levels, subroots = _levels(leaves, tables)
-    top = tables.keep(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "node"))
+    top = tables.keep(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "node", F.col("height").alias("below")))
     top = tables.keep(_numbered(top, ["name"], tables))  # one row per language
     top_levels, roots = _levels(top, tables)
     root = roots.first()
-    ends = roots.select("tree", F.array().cast(STEPS).alias("steps"))
-    above = tables.keep(_with_steps(top, top_levels, ends, tables).select(F.col("name").alias("tree"), F.col("node").alias("subroot"), "steps"))
+    ends = roots.select("tree", "height", F.array().cast(STEPS).alias("steps"))
+    above = tables.keep(_with_steps(top, top_levels, ends, tables).select(
+        F.col("name").alias("tree"), F.col("node").alias("subroot"), F.col("below").alias("height"), "steps"
+    ))
 
     proof = F.aggregate("steps", F.lit(""), lambda text, s: F.concat(text, s.before, s.after))
     folded = F.aggregate("steps", F.col("found"), lambda node, s: digest(s.before, node, s.after))

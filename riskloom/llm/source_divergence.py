@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -41,9 +42,11 @@ PRIOR = 5
 SHARE_UNIT = 1_000_000_000
 TOP_TERMS = 50
 #: Distinct (language, source, term) a task counts before it passes them on.
-MAX_COUNTED = 400_000
-#: Rows compared at once when a skyband grows, and kept rows of one block of terms.
+MAX_COUNTED = 600_000
+#: Rows compared at once when a skyband grows, and rows gathered before it does.
 BAND_BLOCK = 512
+BAND_ROWS = 200_000
+#: Rows of a block of terms whose distances one task sums.
 BLOCK_ROWS = 200_000
 
 GROUP = ["lang", "source"]
@@ -51,31 +54,36 @@ GROUP = ["lang", "source"]
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def terms(text: str) -> list[bytes]:
-    return text.encode().translate(_TERM_BYTES).split()
+def terms(text: bytes) -> list[bytes]:
+    """The terms of a text in UTF-8."""
+    return text.translate(_TERM_BYTES).split()
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
-    def counted() -> pd.DataFrame:
-        found = [(lang, source, term.decode(), n, docs[term]) for (lang, source), (all_, docs) in counts.items() for term, n in all_.items()]
+    def counted() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (all_, docs) in counts.items():
+            found = pa.array(all_, pa.binary()).cast(pa.string())
+            columns = [pa.repeat(lang, len(all_)), pa.repeat(source, len(all_)), found, pa.array(all_.values()), pa.array(map(docs.__getitem__, all_))]
+            if all_:
+                yield pa.RecordBatch.from_arrays(columns, [*GROUP, "term", "n", "docs"])
         counts.clear()
-        return pd.DataFrame(found, columns=[*GROUP, "term", "n", "docs"])
 
     for batch in batches:
-        for lang, source, text in batch.itertuples(index=False):
-            found, (all_, docs) = Counter(terms(text)), counts[lang, source]
+        langs, sources, texts = batch.columns
+        for lang, source, text in zip(langs.to_pylist(), sources.to_pylist(), texts.cast(pa.binary()).to_pylist()):
+            found, (all_, docs) = terms(text), counts[lang, source]
             all_.update(found)
-            docs.update(found.keys())
+            docs.update(set(found))
         if sum(len(all_) for all_, _ in counts.values()) > MAX_COUNTED:
-            yield counted()
-    yield counted()
+            yield from counted()
+    yield from counted()
 
 
 def kept_terms(docs: DataFrame, tables: RunTables) -> DataFrame:
     """(lang, source, term, n, lang_n) of the terms each language keeps, where n > 0."""
-    partial = docs.select(*GROUP, "text").mapInPandas(_count_terms, "lang string, source string, term string, n long, docs long")
+    partial = docs.select(*GROUP, "text").mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
     counts = tables.keep(partial.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     langs = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
     kept = langs.where(F.col("docs") >= MIN_DOCS).drop("docs")
@@ -106,7 +114,7 @@ def _beaten(rows: np.ndarray, by: np.ndarray) -> np.ndarray:
 
 def _band(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The rows of one group that fewer than `k` others beat."""
-    order = rows["term"].map(str.encode).argsort().argsort()
+    order = np.argsort(np.argsort(rows["term"].to_numpy(object)))  # by code point, which is UTF-8 order
     points = np.column_stack([rows["n"], rows["lang_n"], order])
     by_strength = np.lexsort((points[:, 2], points[:, 1], -points[:, 0]))  # no row is beaten by a later one
     kept = np.empty(0, dtype=np.int64)
@@ -121,11 +129,16 @@ def skyband(k: int):
     """A function for mapInPandas: of each (lang, source) it passes on the terms that fewer than `k` others beat."""
 
     def narrow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands: dict[tuple[str, str], pd.DataFrame] = {}
+        band, waiting = [], []
         for batch in batches:
-            for group, rows in batch.groupby(GROUP, sort=False):
-                bands[group] = _band(pd.concat([bands[group], rows]) if group in bands else rows, k)
-        yield from bands.values()
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= BAND_ROWS:
+                band = [_band(rows, k) for _, rows in pd.concat(band + waiting).groupby(GROUP, sort=False)]
+                waiting = []
+        if waiting:
+            band = [_band(rows, k) for _, rows in pd.concat(band + waiting).groupby(GROUP, sort=False)]
+        if band:
+            yield pd.concat(band)
 
     return narrow
 
