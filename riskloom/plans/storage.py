@@ -30,6 +30,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/riskloom/{job}/{uuid.uuid4().hex}"
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder that the running job wrote."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class RunTables:
     """Tables that one run writes to the shared folder and reads back.
 
@@ -51,5 +62,9 @@ class RunTables:
 
     def drop(self, kept: DataFrame) -> None:
         """Delete a table that this run wrote and no longer reads."""
-        where = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(kept)))
-        where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
+        delete_folder(self.spark, self._paths.pop(id(kept)))
+
+    def drop_all(self) -> None:
+        """Delete everything this run kept; nothing reads it any more."""
+        delete_folder(self.spark, self.folder)
+        self._paths.clear()

@@ -92,20 +92,23 @@ def attempt_outcomes(feed_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     )
 
 
-def page_outcomes(feed_pages: DataFrame) -> DataFrame:
+def final_attempts(outcomes: DataFrame) -> DataFrame:
     """One row per (feed, page): its final attempt decides the outcome."""
-    a = attempt_outcomes(feed_pages)
     last = F.max_by(
         F.struct("http_status", "outcome", "has_more", "items", "fetch_id", "fetched_at"),
         F.struct("attempt", "fetch_id"),
     )
     return (
-        a.groupBy("feed", "page")
+        outcomes.groupBy("feed", "page")
         .agg(F.count(F.lit(1)).cast("int").alias("attempts"), last.alias("last"))
         .select("feed", "page", "attempts", "last.*")
     )
 
 
+def page_outcomes(feed_pages: DataFrame) -> DataFrame:
+    return final_attempts(attempt_outcomes(feed_pages))
+
+
 def feed_stops(pages: DataFrame, keys: tuple[str, ...] = ("feed",)) -> DataFrame:
     """Per feed (or other `keys`), the first page number a sequential reader does not take."""
     own = pages.select(
@@ -127,9 +130,12 @@ def scan_pages(feed_pages: DataFrame) -> DataFrame:
 
     Outcomes hold no bodies; they are written first, so bodies are parsed once for them.
     """
-    pages = RunTables(feed_pages.sparkSession, "feed_pages").keep(page_outcomes(feed_pages))
-    stops = feed_stops(pages)
-    return pages.join(stops, "feed", "left").select(
+    return with_kept(RunTables(feed_pages.sparkSession, "feed_pages").keep(page_outcomes(feed_pages)))
+
+
+def with_kept(pages: DataFrame) -> DataFrame:
+    """Page outcomes and whether a sequential reader takes the page."""
+    return pages.join(feed_stops(pages), "feed", "left").select(
         "feed",
         F.col("page").cast("int").alias("page"),
         "attempts",
