@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import dedup, lookups, profiles, scoring, validation
-from riskloom.plans.storage import RunTables
+from riskloom.operators import dedup, lookups, policies, profiles, scoring, validation
+from riskloom.plans.refresh import write_table
+from riskloom.plans.storage import RunTables, run_folder
 from riskloom.plans.workload import Workload
 from riskloom.settings import DEFAULT_LIMIT
 
@@ -35,6 +36,11 @@ def source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _written(df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    """Writes a table to `output_dir`, replacing an earlier one, or to a new folder; returns it read back."""
+    return write_table(df, output_dir or run_folder(df.sparkSession, name))
+
+
 def _field(spark, tables_dir, raw_field, normalized, raw_name, out_name) -> DataFrame:
     norm = Workload(spark, tables_dir).normalized
     return validation.field_view(norm, raw_field, normalized, raw_name, out_name)
@@ -68,20 +74,23 @@ def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Workload(spark, tables_dir).valid
 
 
-def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Workload(spark, tables_dir).rejected
+def rejected_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the quarantine table: every raw event that fails validation, with the first reason."""
+    return _written(Workload(spark, tables_dir).rejected, "rejected_events", output_dir)
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.duplicate_keys(Workload(spark, tables_dir).valid)
 
 
-def unique_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Workload(spark, tables_dir).unique
+def unique_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the first valid event, in input order, of every duplicate key."""
+    return _written(Workload(spark, tables_dir).unique, "unique_events", output_dir)
 
 
-def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Workload(spark, tables_dir).duplicates
+def duplicate_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every later copy of an event with its key and survivor.  Valid events are worked out once."""
+    return _written(Workload(spark, tables_dir).keep("valid").duplicates, "duplicate_events", output_dir)
 
 
 def unique_events_suffix_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +106,9 @@ def top_event_scores(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     return Workload(spark, tables_dir).top_event_scores(as_of)
 
 
-def company_scores(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return Workload(spark, tables_dir).company_scores(as_of)
+def company_scores(spark: SparkSession, tables_dir: str, as_of=None, output_dir: str | None = None) -> DataFrame:
+    """Write each company's score and level."""
+    return _written(Workload(spark, tables_dir).company_scores(as_of), "company_scores", output_dir)
 
 
 def mean_score_by_level(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -117,8 +127,15 @@ def company_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.company_top_categories(Workload(spark, tables_dir).unique)
 
 
-def company_profiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return Workload(spark, tables_dir).profiles(as_of)
+def company_profiles(spark: SparkSession, tables_dir: str, as_of=None, output_dir: str | None = None) -> DataFrame:
+    """Write one profile per scored company."""
+    return _written(Workload(spark, tables_dir).profiles(as_of), "company_profiles", output_dir)
+
+
+def compare_scoring_policies(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Company scores beside those under each policy that treats suffixes, weak or repeated reports otherwise."""
+    w = Workload(spark, tables_dir).keep("valid")
+    return policies.compare_policies(w.valid, w.resolve_as_of(as_of))
 
 
 def search_companies(spark: SparkSession, tables_dir: str, as_of=None, risk_level=None, country=None,

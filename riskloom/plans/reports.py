@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import audits, page_versions, sketches, summaries
+from riskloom.operators import audits, bursts, company_names, cube, page_versions, sketches, summaries
+from riskloom.plans.refresh import write_table
+from riskloom.plans.storage import run_folder
 from riskloom.plans.workload import Workload
 from riskloom.settings import DEFAULT_TOP_K
 from riskloom.sources import feed, tables
@@ -117,3 +119,17 @@ def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame
 
     w = Workload(spark, tables_dir).keep("normalized")
     return classify(dedup.with_keys(w.unique), w.rejected)
+
+
+def similar_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return company_names.similar_company_names(Workload(spark, tables_dir).unique)
+
+
+def incident_bursts(spark: SparkSession, tables_dir: str, gap_hours: float = bursts.GAP_HOURS, min_events: int = bursts.MIN_EVENTS) -> DataFrame:
+    return bursts.incident_bursts(Workload(spark, tables_dir).unique, gap_hours, min_events)
+
+
+def risk_cube(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write summaries per country, category and week; return all totals drawn from them."""
+    stored = write_table(cube.summaries(Workload(spark, tables_dir).unique), output_dir or run_folder(spark, "risk_cube"))
+    return cube.totals(stored)
