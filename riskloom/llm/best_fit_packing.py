@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.online_packing import END_ID, LENGTH, TOKENIZER
 from riskloom.llm.token_ids import tokenizer_file, word_encoder
+from riskloom.plans.storage import RunTables
 
 BLOCK_TOKENS = 1 << 22
 PAD_ID = 0
@@ -149,5 +150,5 @@ def write_matrices(matrix: DataFrame, folder: str) -> None:
 
 
 def pack_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed matrix of all documents of a folder of tables."""
-    return packed_matrix(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Writes the packed matrix of all documents of a folder of tables, with segment lengths and positions; returns it read back."""
+    return RunTables(spark, "packed_matrix").keep(packed_matrix(spark.read.parquet(f"{sf_dir}/documents.parquet")))
