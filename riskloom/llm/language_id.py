@@ -163,11 +163,15 @@ def train(rows: np.ndarray, labels: np.ndarray, languages: int, steps: int = STE
 def training_pieces(docs: DataFrame) -> DataFrame:
     """(lang, text) pieces of labelled documents, a bounded number for each language."""
     labelled = docs.select("lang", "text", F.xxhash64("text").alias("hash")).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+    # Hashes are spread evenly, so a share of their range holds about the same share of the texts; copies have one hash.
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    share = F.lit(2.0 * DOCS_PER_LANGUAGE) / F.col("texts")
+    few = labelled.join(texts, "lang").where(F.col("hash") / 2.0**64 + 0.5 <= share)
     room = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1
     places = [F.pmod(F.xxhash64("hash", F.lit(i)), room).cast("int") + 1 for i in range(PIECES)]
     pieces = F.array_distinct(F.array(*[F.substring("text", at, F.lit(WINDOW)) for at in places]))
-    order = Window.partitionBy("lang").orderBy("hash", "pieces")
-    chosen = labelled.select("lang", "hash", pieces.alias("pieces")).withColumn("n", F.row_number().over(order))
+    one_each = few.select("lang", "hash", pieces.alias("pieces")).groupBy("lang", "hash").agg(F.min("pieces").alias("pieces"))
+    chosen = one_each.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
     return chosen.where(F.col("n") <= DOCS_PER_LANGUAGE).select("lang", F.explode("pieces").alias("text")).distinct()
 
 
@@ -184,7 +188,7 @@ def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def fit(docs: DataFrame) -> tuple[list[str], Model]:
     """Languages and network learned from the labelled documents."""
-    found = training_pieces(docs).coalesce(1).mapInPandas(_fit, "languages array<string>, model binary").first()
+    found = training_pieces(docs).repartition(1).mapInPandas(_fit, "languages array<string>, model binary").first()
     if found is None:
         return [], {}
     return found["languages"], dict(np.load(io.BytesIO(found["model"])))
