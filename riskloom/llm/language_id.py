@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from riskloom.plans.storage import RunTables
+
 UNKNOWN = "und"
 WINDOW = 48
 HIDDEN = 8
@@ -164,7 +166,9 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     """(lang, text) pieces of labelled documents, a bounded number for each language."""
     labelled = docs.select("lang", "text", F.xxhash64("text").alias("hash")).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     # Hashes are spread evenly, so a share of their range holds about the same share of the texts; copies have one hash.
+    # The counts are written, so Spark knows that they are few and moves no text to join them.
     texts = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    texts = RunTables(docs.sparkSession, "training_pieces").keep(texts)
     share = F.lit(2.0 * DOCS_PER_LANGUAGE) / F.col("texts")
     few = labelled.join(texts, "lang").where(F.col("hash") / 2.0**64 + 0.5 <= share)
     room = F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1
