@@ -14,7 +14,8 @@ HTTP headers.  The one that stays has the highest number in the HTTP header
 
 Records cut off by the end of a file keep what is there, marked as truncated.  Lines that are
 no valid header are skipped.  Files are gzip members, one to a record.  They are read
-whole by Spark's binary reader, so keep them well below an executor's memory.
+whole by Spark's binary reader, so keep them well below an executor's memory; those written
+here end with the record that brings them to `FILE_BYTES`.  Repeated records are captures of their own.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,8 +37,8 @@ from pyspark.sql import functions as F
 from riskloom.plans.storage import RunTables
 
 MIN_REVISIT = 1000
-#: Records per archive file.
-FILE_RECORDS = 10_000
+#: Compressed size from which on an archive file is full.
+FILE_BYTES = 32 << 20
 #: Fields of a record's header line by ARC version.
 ARC_FIELDS = {1: 5, 2: 10}
 NO_MORE = b"\r\n\r\n"
@@ -54,7 +55,7 @@ class Capture(NamedTuple):
 
 
 def member(record: bytes, level: int = 4) -> bytes:
-    """A gzip member, without its last byte, a zero that ends the line in `write_members`."""
+    """A gzip member, without its last byte, a zero that follows each member in `write_archives`."""
     packer = zlib.compressobj(level, zlib.DEFLATED, 31)
     out = packer.compress(record) + packer.flush()
     if out[-1]:  # the top byte of a length of 16 MiB or more: let an empty member end the record instead
@@ -62,10 +63,25 @@ def member(record: bytes, level: int = 4) -> bytes:
     return out[:-1]
 
 
-def write_members(members: DataFrame, folder: str, file_rows: int = FILE_RECORDS + 1) -> None:
-    """Writes the column `member` as gzip files of at most `file_rows` members, one after the other."""
-    lines = members.select(F.col("member").cast("string").alias("value"))
-    lines.write.option("lineSep", "\0").option("maxRecordsPerFile", file_rows).text(folder)
+def archives(members: Iterable[bytes], opening: bytes | None = None, file_bytes: int = FILE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Joins members to archives, one row each; every archive begins with the member `opening`."""
+    held, size = [], 0
+    for m in members:
+        if opening and not held:
+            held.append(opening)
+        held.append(m)
+        size += len(m)
+        if size >= file_bytes:
+            yield pa.record_batch({"archive": pa.array([b"\0".join(held)], pa.binary())})
+            held, size = [], 0
+    if held:
+        yield pa.record_batch({"archive": pa.array([b"\0".join(held)], pa.binary())})
+
+
+def write_archives(files: DataFrame, folder: str) -> None:
+    """Writes each row of the column `archive` as a file of its own."""
+    lines = files.select(F.col("archive").cast("string").alias("value"))
+    lines.write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(folder)
 
 
 def _open(content: bytes) -> io.BufferedIOBase:
@@ -175,21 +191,16 @@ def convert(spark: SparkSession, arc_folder: str, warc_folder: str, capture_head
     # at most as many entries per file as it has records
     revisits = tables.keep(later.groupBy("file").agg(F.collect_list(F.struct("position", "first")).alias("revisits")))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         for b in batches:
             for file, content, known in zip(b["file"].to_pylist(), b["content"], b["revisits"].to_pylist()):
                 first = {r["position"]: r["first"] for r in known or []}
-                held = []
                 for c in read_arc(content.as_py()):
                     f = first.get(c.position)
-                    held.append(member(warc_record(file, c, f and f | {"id": record_id(f["file"], f["position"])})))
-                    if len(held) == 256:
-                        yield pa.record_batch({"member": pa.array(held, pa.binary())})
-                        held = []
-                if held:
-                    yield pa.record_batch({"member": pa.array(held, pa.binary())})
+                    yield member(warc_record(file, c, f and f | {"id": record_id(f["file"], f["position"])}))
 
-    write_members(_files(spark, arc_folder).join(revisits, "file", "left").mapInArrow(write, "member binary"), warc_folder)
+    files = _files(spark, arc_folder).join(revisits, "file", "left")
+    write_archives(files.mapInArrow(lambda batches: archives(records(batches)), "archive binary"), warc_folder)
 
 
 def _warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
