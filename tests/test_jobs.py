@@ -45,6 +45,23 @@ def test_search_filters(spark, work):
         lookups.search_companies(prof, n=0)
 
 
+def test_a_request_log_is_not_sent_whole_to_every_task(spark):
+    """A log may be short on disk and far too large for one machine's memory."""
+    requests = spark.range(5).selectExpr(
+        "id AS request_id", "timestamp'2026-07-25 08:00:00' AS requested_at", "'/companies' AS route", "string(null) AS risk_level", "string(null) AS country",
+        "string(null) AS category", "double(null) AS minimum_score", "int(id) AS limit_n", "string(null) AS company_name",
+    )
+    profiles = spark.range(3).selectExpr("concat('C', id) AS company_name", "double(id) AS company_risk_score", "'LOW' AS risk_level", "'India' AS country", "concat('C', id) AS scored_name")
+    events = spark.createDataFrame([], "src_kind string, src_origin string, src_page bigint, src_pos bigint, company_name string, country string, category string")
+    answers = lookups.answer_requests(requests, profiles, events)
+    assert sorted((r["request_id"], r["rank"]) for r in answers.where("status = 'ok'").collect()) == [(1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3), (4, 1), (4, 2), (4, 3)]
+    assert [r["request_id"] for r in answers.where("status = 'invalid'").collect()] == [0]
+    log = spark.createDataFrame([(1, 2, True, "", True, "")], "request_id bigint, _n int, fa boolean, ka string, fb boolean, kb string")
+    ranked = spark.createDataFrame([(True, "", True, "", 1)], "fa boolean, ka string, fb boolean, kb string, rank int")
+    for found in (answers, lookups._pick_ranks(log, ranked)):
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_batch_answers_match_single_lookups(spark, work):
     prof = work.profiles(AS_OF, keep_scored_name=True)
     reqs = work.lookup_requests
