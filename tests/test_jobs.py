@@ -58,7 +58,7 @@ def test_a_request_log_is_not_sent_whole_to_every_task(spark):
     assert [r["request_id"] for r in answers.where("status = 'invalid'").collect()] == [0]
     log = spark.createDataFrame([(1, 2, True, "", True, "")], "request_id bigint, _n int, fa boolean, ka string, fb boolean, kb string")
     ranked = spark.createDataFrame([(True, "", True, "", 1)], "fa boolean, ka string, fb boolean, kb string, rank int")
-    for found in (answers, lookups._pick_ranks(log, ranked)):
+    for found in (answers, lookups.traffic_summary(requests, answers), lookups._pick_ranks(log, ranked)):
         assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
 
 
