@@ -3,7 +3,8 @@
 Unique events are split into folds by a hash of their duplicate key, so an
 event and every copy sharing its key fall in the same fold.  Each fold is
 scored by a model trained on the other folds; rows rejected for an invalid
-category are scored by a model trained on all unique events.
+category are scored by a model trained on all unique events.  Labelled events are
+written first, since every model reads them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import text
+from riskloom.plans.storage import RunTables
 from riskloom.settings import CATEGORIES, REASON_CATEGORY, SRC_COLS
 
 FOLDS = 3
@@ -41,11 +43,12 @@ def _predicted() -> F.Column:
 
 
 def category_from_description(keyed_unique: DataFrame, rejected: DataFrame, folds: int = FOLDS) -> DataFrame:
-    described = text.strip("description") != ""
+    described = text.strip("_text") != ""
     base = keyed_unique.select(
         *SRC_COLS, "category", F.col("description").alias("_text"),
         F.pmod(F.xxhash64("key_company", "key_category", "key_description"), F.lit(folds)).alias("_fold"),
     ).withColumn("_label", _label())
+    base = RunTables(base.sparkSession, "labelled_events").keep(base)
     train_all = base.where(described)
     scored = None
     for f in range(folds):
