@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from riskloom.operators import dedup
 from riskloom.operators.classify import category_from_description
+from riskloom.plans import history
 from riskloom.plans.store import RAW_SCHEMA, VALID_SCHEMA
 
 
@@ -12,6 +15,16 @@ def _events(spark, descriptions, category="financial"):
     return spark.createDataFrame(rows, VALID_SCHEMA)
 
 
+def test_scores_are_kept_per_period_not_per_day(spark):
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=n) for n in range(100)]
+    stay = f"array(struct(date'{days[0]}' AS start, date'{days[-1]}' AS end)) AS stays"
+    periods = history._company_periods(history._survivors(_events(spark, ["a", "b"]).selectExpr("*", stay)))
+    assert sorted((r["start"], r["end"], r["company_risk_score"]) for r in periods.collect()) == [
+        (days[0], days[7], 100.0), (days[8], days[30], 80.0), (days[31], days[99], 60.0)
+    ]
+    assert history.on_days(periods, days[::10]).count() == 10
+
+
 def test_models_read_events_that_were_worked_out_once(spark):
     unique = dedup.with_keys(dedup.unique_events(_events(spark, [f"leak {n}" for n in range(9)], "cybersecurity")))
     found = category_from_description(unique, spark.createDataFrame([], f"{RAW_SCHEMA}, reason string"))
