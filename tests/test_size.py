@@ -6,6 +6,7 @@ import datetime as dt
 
 from riskloom.operators import dedup
 from riskloom.operators.classify import category_from_description
+from riskloom.operators.similarity import near_duplicate_descriptions
 from riskloom.plans import history
 from riskloom.plans.store import RAW_SCHEMA, VALID_SCHEMA
 
@@ -25,6 +26,13 @@ def test_scores_are_kept_per_period_not_per_day(spark):
     assert history.on_days(periods, days[::10]).count() == 10
 
 
+def test_near_duplicates_meet_without_their_words(spark):
+    pairs = near_duplicate_descriptions(_events(spark, ["one two three four five", "five four three two one", "six seven"]))
+    assert [(r["a_src_page"], r["b_src_page"], r["similarity"]) for r in pairs.collect()] == [(0, 1, 1.0)]
+    spread = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate explode" in line]
+    assert spread and not any("words#" in line for line in spread)
+
+
 def test_models_read_events_that_were_worked_out_once(spark):
     unique = dedup.with_keys(dedup.unique_events(_events(spark, [f"leak {n}" for n in range(9)], "cybersecurity")))
     found = category_from_description(unique, spark.createDataFrame([], f"{RAW_SCHEMA}, reason string"))
