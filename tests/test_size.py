@@ -9,6 +9,7 @@ from riskloom.operators.classify import category_from_description
 from riskloom.operators.similarity import near_duplicate_descriptions
 from riskloom.plans import history
 from riskloom.plans.store import RAW_SCHEMA, VALID_SCHEMA
+from riskloom.sources import feed
 
 
 def _events(spark, descriptions, category="financial"):
@@ -38,3 +39,11 @@ def test_models_read_events_that_were_worked_out_once(spark):
     found = category_from_description(unique, spark.createDataFrame([], f"{RAW_SCHEMA}, reason string"))
     assert {r["predicted_category"] for r in found.collect()} == {"cybersecurity"}
     assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_fields_of_a_feed_item_come_from_one_parse(spark):
+    pages = spark.createDataFrame([("f", 1, '{"results": [{"event_id": "E1", "severity": 2.50}]}')], "feed string, page int, body string")
+    items = feed.page_items(pages)
+    assert [(r["event_id"], r["severity"], r["source"]) for r in items.collect()] == [("E1", "2.50", None)]
+    # Two parses of the body and one of each item.
+    assert items._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 3
