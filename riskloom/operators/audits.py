@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import text
 from riskloom.functions.quantiles import exact_percentiles
 from riskloom.functions.timestamps import iso_to_instant
+from riskloom.plans.storage import RunTables
 from riskloom.settings import EVENT_FIELDS, LATE_HOURS, SRC_COLS
 from riskloom.sources.feed import item_fields
 
@@ -122,7 +123,8 @@ def arrival_lag_stats(valid: DataFrame, csv_rows: DataFrame, scanned_pages: Data
     ev = ev.join(landed, "src_origin", "left").join(fetched, ["src_origin", "src_page"], "left")
     arrival = F.when(F.col("src_kind") == "csv", F.col("_arrival")).otherwise(F.col("_arrival_feed"))
     lag = (F.unix_micros(arrival) - F.unix_micros(iso_to_instant("published_at"))) / F.lit(3_600_000_000.0)
-    lags = ev.select("src_kind", lag.alias("lag"))
+    # Written once: counts and percentiles read them several times.
+    lags = RunTables(valid.sparkSession, "arrival_lags").keep(ev.select("src_kind", lag.alias("lag")))
     stats = lags.groupBy("src_kind").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("lag").alias("min_lag"),

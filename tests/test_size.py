@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from riskloom.operators import dedup
+from riskloom.operators import audits, dedup
 from riskloom.operators.classify import category_from_description
 from riskloom.operators.similarity import near_duplicate_descriptions
 from riskloom.plans import history
@@ -47,3 +47,11 @@ def test_fields_of_a_feed_item_come_from_one_parse(spark):
     assert [(r["event_id"], r["severity"], r["source"]) for r in items.collect()] == [("E1", "2.50", None)]
     # Two parses of the body and one of each item.
     assert items._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 3
+
+
+def test_lags_are_worked_out_once(spark):
+    lines = spark.createDataFrame([("f", dt.datetime(2026, 1, 2))], "file_name string, landed_at timestamp")
+    pages = spark.createDataFrame([], "feed string, page int, fetched_at timestamp")
+    found = audits.arrival_lag_stats(_events(spark, ["a", "b"]), lines, pages)
+    assert [(r["events"], r["p50_lag"]) for r in found.collect()] == [(2, 24.0)]
+    assert "published_at" not in found._jdf.queryExecution().optimizedPlan().toString()
