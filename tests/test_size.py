@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from riskloom.functions.timestamps import with_iso_published_at
 from riskloom.operators import audits, dedup
 from riskloom.operators.classify import category_from_description
 from riskloom.operators.similarity import near_duplicate_descriptions
@@ -55,3 +56,11 @@ def test_lags_are_worked_out_once(spark):
     found = audits.arrival_lag_stats(_events(spark, ["a", "b"]), lines, pages)
     assert [(r["events"], r["p50_lag"]) for r in found.collect()] == [(2, 24.0)]
     assert "published_at" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_time_parsing_is_small_enough_to_be_compiled(spark):
+    times = spark.createDataFrame([("2 May 2026",), ("may 2, 2026",), ("02-05-2026",), ("2026/5/2 7:08",), ("2 Mai 2026",), ("31-02-2026",), (None,)], "t string")
+    found = with_iso_published_at(times, "t", "iso")
+    assert [r["iso"] for r in found.collect()] == ["2026-05-02T00:00:00Z"] * 3 + ["2026-05-02T07:08:00Z", None, None, None]
+    # Parts are picked by their places, not by a branch for each layout and part.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") < 20
