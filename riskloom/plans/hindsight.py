@@ -44,7 +44,7 @@ def answers_in_force(history: DataFrame, last_day: _dt.date) -> DataFrame:
 
 def audit_served_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Past company lookups with the answer given then, from the day before's input, and the one that all input gives for that day."""
-    w, tables = Workload(spark, tables_dir), RunTables(spark, "served_scores")
+    w, tables = Workload(spark, tables_dir).keep_arrived(), RunTables(spark, "served_scores")
     asked = w.lookup_requests.where((F.col("route") == ROUTE_DETAIL) & (F.col("company_name") != ""))
     asked = tables.keep(asked.select("request_id", F.date_sub(utc_date("requested_at"), 1).alias("as_of"), F.lower("company_name").alias("name")))
     first, last = asked.agg(F.min("as_of"), F.max("as_of")).first()
@@ -60,7 +60,7 @@ def audit_served_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backtest_risk_levels(spark: SparkSession, tables_dir: str, first_day=BACKTEST_DAYS[0], last_day=BACKTEST_DAYS[1],
                          horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Per rating day and level: how many companies had severe events in the days that followed."""
-    w = Workload(spark, tables_dir)
+    w = Workload(spark, tables_dir).keep_arrived()
     days = day_range(w, first_day, last_day)[::RATING_STEP_DAYS]
     severe = w.unique.where(F.col("severity") >= SEVERE_FROM).groupBy("company_name", iso_to_date("published_at").alias("on")).agg(F.count(F.lit(1)).alias("n"))
     followed = F.filter(F.array(*map(F.lit, days)), lambda d: (d < F.col("on")) & (d >= F.date_sub("on", horizon_days)))

@@ -51,7 +51,7 @@ def _scores(store: StoredTables, days: list[_dt.date], tables: RunTables) -> Dat
     taken = history.taken_pages(store.pending("outcomes"), days, tables)
     lines = arrived.where("fetch_id IS NULL").withColumn("stays", history.stays_from(F.col("day"), days)).where("stays IS NOT NULL")
     items = arrived.join(taken, "fetch_id")
-    return history.scores_of_days(lines.drop("day", "fetch_id").unionByName(items.drop("day", "fetch_id")), days)
+    return history.scores_of_days(lines.drop("day", "fetch_id").unionByName(items.drop("day", "fetch_id")), days, tables)
 
 
 def high_runs(scores: DataFrame, carried: DataFrame, first: _dt.date) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from riskloom.functions.timestamps import with_iso_published_at
-from riskloom.operators import audits, dedup
+from riskloom.operators import audits, dedup, validation
 from riskloom.operators.classify import category_from_description
 from riskloom.operators.similarity import near_duplicate_descriptions
 from riskloom.plans import history
 from riskloom.plans.store import RAW_SCHEMA, VALID_SCHEMA
 from riskloom.sources import feed
+from riskloom.streaming.jobs import ARRIVAL_SCHEMA, CSV_COLS, FEED_COLS
 
 
 def _events(spark, descriptions, category="financial"):
@@ -58,6 +59,28 @@ def test_lags_are_worked_out_once(spark):
     assert "published_at" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _tables(spark, folder):
+    """Input tables with one landed line and no feed."""
+    at = dt.datetime(2026, 7, 25, 12)
+    line = ("f.csv", 1, at, "E1", "Acme", "fraud", "5", "1", "24-07-2026", None, "S", "a")
+    empty = spark.createDataFrame([], ARRIVAL_SCHEMA)
+    types = ", ".join(f"{c} {empty.schema[c].dataType.simpleString()}" for c in CSV_COLS)
+    spark.createDataFrame([line], types).write.parquet(f"{folder}/risk_csv_rows.parquet")
+    empty.select(*FEED_COLS).write.parquet(f"{folder}/feed_pages.parquet")
+    spark.createDataFrame([("fraud", "fraud_reputation")], "alias string, category string").write.parquet(f"{folder}/category_aliases.parquet")
+    spark.createDataFrame([("uk", "United Kingdom")], "alias string, country string").write.parquet(f"{folder}/country_aliases.parquet")
+    return folder
+
+
+def test_jobs_on_past_days_validate_events_once(spark, scratch, monkeypatch):
+    calls, normalize = [], validation.normalize
+    monkeypatch.setattr(validation, "normalize", lambda *args: calls.append(1) or normalize(*args))
+    folder = _tables(spark, f"{scratch}/in")
+    scores = history.daily_score_history(spark, folder, "2026-07-24", "2026-07-26")
+    assert sorted((r["day"].day, r["company_risk_score"]) for r in scores.collect()) == [(25, 100.0), (26, 100.0)]
+    assert len(calls) == 1 and "RLIKE" not in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_time_parsing_is_small_enough_to_be_compiled(spark):
     times = spark.createDataFrame([("2 May 2026",), ("may 2, 2026",), ("02-05-2026",), ("2026/5/2 7:08",), ("2 Mai 2026",), ("31-02-2026",), (None,)], "t string")
     found = with_iso_published_at(times, "t", "iso")
