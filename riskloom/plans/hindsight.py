@@ -6,13 +6,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from riskloom.functions import text
 from riskloom.functions.timestamps import iso_to_date, utc_date
 from riskloom.operators.lookups import ROUTE_DETAIL
 from riskloom.operators.temporal import as_of_join
-from riskloom.plans.history import daily_scores, day_range, scores_over_days
+from riskloom.plans.history import daily_scores, day_range, period_scores, pieces, scores_over_days
 from riskloom.plans.storage import RunTables
 from riskloom.plans.workload import Workload
 
@@ -24,22 +23,18 @@ SEVERE_FROM = 4
 SPAN_DAYS = 14
 
 
-def answers_in_force(history: DataFrame, last_day: _dt.date) -> DataFrame:
+def answers_in_force(periods: DataFrame) -> DataFrame:
     """What a lookup by name was told from which day on: (name, since, score, level), nulls once a company has gone.
 
-    `history` holds scores of consecutive days up to `last_day`.  Names are in lower case; of companies that
-    share one, the first by exact name answers.
+    `periods` holds company scores with the periods for which they stood.  Names are in lower case; of companies
+    that share one, the first by exact name answers.
     """
-    name = F.lower(text.strip("company_name"))
-    told = history.where(text.strip("company_name") != "").groupBy(name.alias("name"), "day").agg(
-        F.min(F.struct("company_name", "company_risk_score", "risk_level")).alias("a")
-    ).select("name", "day", F.col("a.company_risk_score").alias("score"), F.col("a.risk_level").alias("level"))
-    days = Window.partitionBy("name").orderBy("day")
-    before, after = F.lag(F.struct("day", "score")).over(days), F.lead("day").over(days)
-    told = told.withColumns({"new": ~F.coalesce((before.day == F.date_sub("day", 1)) & (before.score == F.col("score")), F.lit(False)),
-                             "gone": ~F.coalesce(after == F.date_add("day", 1), F.lit(False)) & (F.col("day") < F.lit(last_day))})
-    gone = told.where("gone").select("name", F.date_add("day", 1).alias("day"), F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("level"))
-    return told.where("new").select("name", "day", "score", "level").unionByName(gone).select("name", F.unix_date("day").alias("since"), "score", "level")
+    answer = F.struct("start", "end", F.struct("company_name", F.col("company_risk_score").alias("score"), F.col("risk_level").alias("level")).alias("told"))
+    names = periods.where(text.strip("company_name") != "").groupBy(F.lower(text.strip("company_name")).alias("name")).agg(F.collect_list(answer).alias("found"))
+    parts = names.select("name", "found", F.explode(pieces(F.col("found"))["start"]).alias("day"))
+    there = F.filter("found", lambda x: F.col("day").between(x["start"], x["end"]))
+    told = parts.select("name", F.unix_date("day").alias("since"), F.array_min(F.transform(there, lambda x: x["told"])).alias("told"))
+    return told.select("name", "since", "told.score", "told.level")
 
 
 def audit_served_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +45,8 @@ def audit_served_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     first, last = asked.agg(F.min("as_of"), F.max("as_of")).first()
     days = day_range(w, first or _dt.date(1970, 1, 1), last or _dt.date(1970, 1, 1))
     rows = asked.withColumn("day", F.unix_date("as_of"))
-    for when, history in (("served", daily_scores(w, days)), ("corrected", scores_over_days(w.unique, days))):
-        told = answers_in_force(history, days[-1]).withColumnsRenamed({"score": f"{when}_score", "level": f"{when}_level"})
+    for when, periods in (("served", period_scores(w, days)), ("corrected", scores_over_days(w.unique, days))):
+        told = answers_in_force(periods).withColumnsRenamed({"score": f"{when}_score", "level": f"{when}_level"})
         rows = as_of_join(rows, told, ["name"], "day", "since", SPAN_DAYS)
     return rows.select("request_id", "as_of", "served_score", "served_level", "corrected_score", "corrected_level",
                        (~F.col("served_level").eqNullSafe(F.col("corrected_level"))).alias("overturned"))

@@ -8,7 +8,7 @@ from riskloom.functions.timestamps import with_iso_published_at
 from riskloom.operators import audits, dedup, validation
 from riskloom.operators.classify import category_from_description
 from riskloom.operators.similarity import near_duplicate_descriptions
-from riskloom.plans import history
+from riskloom.plans import hindsight, history
 from riskloom.plans.store import RAW_SCHEMA, VALID_SCHEMA
 from riskloom.sources import feed
 from riskloom.streaming.jobs import ARRIVAL_SCHEMA, CSV_COLS, FEED_COLS
@@ -81,6 +81,14 @@ def test_jobs_on_past_days_validate_events_once(spark, scratch, monkeypatch):
     assert len(calls) == 1 and "RLIKE" not in scores._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_answers_are_kept_per_period_not_per_day(spark):
+    first, last = dt.date(2026, 1, 1), dt.date(2026, 12, 31)
+    periods = [(first, last, "Acme", 50.0, "MEDIUM"), (dt.date(2026, 3, 1), dt.date(2026, 3, 31), "ACME", 90.0, "HIGH")]
+    told = hindsight.answers_in_force(spark.createDataFrame(periods, "start date, end date, company_name string, company_risk_score double, risk_level string"))
+    days = [(first, 50.0), (dt.date(2026, 3, 1), 90.0), (dt.date(2026, 4, 1), 50.0), (dt.date(2027, 1, 1), None)]
+    assert sorted((r["since"], r["score"]) for r in told.collect()) == [((day - dt.date(1970, 1, 1)).days, score) for day, score in days]
+
+
 def test_time_parsing_is_small_enough_to_be_compiled(spark):
     times = spark.createDataFrame([("2 May 2026",), ("may 2, 2026",), ("02-05-2026",), ("2026/5/2 7:08",), ("2 Mai 2026",), ("31-02-2026",), (None,)], "t string")
     found = with_iso_published_at(times, "t", "iso")
