@@ -7,8 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.timestamps import utc_date
+from riskloom.operators import dedup, profiles, scoring
 from riskloom.operators.ranks import numbered
+from riskloom.plans.history import available_events
 from riskloom.plans.storage import RunTables, run_folder
 from riskloom.plans.workload import Workload
 from riskloom.settings import EVENT_FIELDS, SRC_COLS
@@ -70,12 +71,6 @@ def publish_event_pages(spark: SparkSession, tables_dir: str, output_dir: str |
     ), folder, PAGES_SCHEMA)
 
 
-def arrived_by(w: Workload, day: _dt.date) -> Workload:
-    """The same workload with only the input that had arrived by the end of a UTC day."""
-    return Workload(w.spark, w.tables_dir, csv_rows=w.csv_rows.where(utc_date("landed_at") <= F.lit(day)),
-                    feed_pages=w.feed_pages.where(utc_date("fetched_at") <= F.lit(day)))
-
-
 def export_profile_changes(spark: SparkSession, tables_dir: str, output_dir: str | None = None, first_day=CHANGE_DAYS[0],
                            last_day=CHANGE_DAYS[1]) -> DataFrame:
     """Write the profiles that came or went between two days, each as of its day and from the input arrived by then."""
@@ -83,7 +78,13 @@ def export_profile_changes(spark: SparkSession, tables_dir: str, output_dir: str
     days = [_dt.date.fromisoformat(str(d)) for d in (first_day, last_day)]
     if days[0] >= days[1]:
         raise ValueError("the first day must be before the last")
-    w = Workload(spark, tables_dir)
-    old, new = (kept.keep(arrived_by(w, day).profiles(day)) for day in days)
+    events = available_events(Workload(spark, tables_dir), days)
+
+    def profiles_of(day: _dt.date) -> DataFrame:
+        there = F.exists("stays", lambda stay: F.lit(day).between(stay["start"], stay["end"]))
+        unique = kept.keep(dedup.unique_events(events.where(there)))
+        return kept.keep(profiles.company_profiles(scoring.company_scores(scoring.event_scores(unique, day)), unique))
+
+    old, new = map(profiles_of, days)
     changes = [a.exceptAll(b).select(F.lit(name).alias("change"), "*") for name, a, b in (("added", new, old), ("removed", old, new))]
     return _json_lines(changes[0].unionByName(changes[1]), folder, f"change string, {PROFILES_SCHEMA}")

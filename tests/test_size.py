@@ -8,7 +8,7 @@ from riskloom.functions.timestamps import with_iso_published_at
 from riskloom.operators import audits, dedup, validation
 from riskloom.operators.classify import category_from_description
 from riskloom.operators.similarity import near_duplicate_descriptions
-from riskloom.plans import hindsight, history
+from riskloom.plans import exports, hindsight, history
 from riskloom.plans.store import RAW_SCHEMA, VALID_SCHEMA
 from riskloom.sources import feed
 from riskloom.streaming.jobs import ARRIVAL_SCHEMA, CSV_COLS, FEED_COLS
@@ -76,9 +76,12 @@ def test_jobs_on_past_days_validate_events_once(spark, scratch, monkeypatch):
     calls, normalize = [], validation.normalize
     monkeypatch.setattr(validation, "normalize", lambda *args: calls.append(1) or normalize(*args))
     folder = _tables(spark, f"{scratch}/in")
+    changes = exports.export_profile_changes(spark, folder, f"{scratch}/out")
+    assert [(r["change"], r["company_name"], r["company_risk_score"]) for r in changes.collect()] == [("added", "Acme", 100.0)]
+    assert len(calls) == 1
     scores = history.daily_score_history(spark, folder, "2026-07-24", "2026-07-26")
     assert sorted((r["day"].day, r["company_risk_score"]) for r in scores.collect()) == [(25, 100.0), (26, 100.0)]
-    assert len(calls) == 1 and "RLIKE" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert len(calls) == 2 and "RLIKE" not in scores._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_answers_are_kept_per_period_not_per_day(spark):
