@@ -8,7 +8,7 @@ from riskloom.functions.timestamps import with_iso_published_at
 from riskloom.operators import audits, dedup, validation
 from riskloom.operators.classify import category_from_description
 from riskloom.operators.similarity import near_duplicate_descriptions
-from riskloom.plans import exports, hindsight, history
+from riskloom.plans import exports, hindsight, history, incremental
 from riskloom.plans.store import RAW_SCHEMA, VALID_SCHEMA
 from riskloom.sources import feed
 from riskloom.streaming.jobs import ARRIVAL_SCHEMA, CSV_COLS, FEED_COLS
@@ -51,6 +51,14 @@ def test_fields_of_a_feed_item_come_from_one_parse(spark):
     assert items._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 3
 
 
+def test_responses_of_one_file_are_parsed_by_many_tasks(spark):
+    pages = spark.createDataFrame([(1, "f", 1, '{"results": [{"event_id": "E1"}]}')], "fetch_id bigint, feed string, page int, body string")
+    items = incremental.items_of(pages, pages)
+    assert [r["event_id"] for r in items.collect()] == ["E1"]
+    above, dealt, below = items._jdf.queryExecution().optimizedPlan().toString().partition("RepartitionByExpression")
+    assert dealt and "from_json(" in above and "from_json(" not in below
+
+
 def test_lags_are_worked_out_once(spark):
     lines = spark.createDataFrame([("f", dt.datetime(2026, 1, 2))], "file_name string, landed_at timestamp")
     pages = spark.createDataFrame([], "feed string, page int, fetched_at timestamp")
