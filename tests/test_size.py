@@ -9,8 +9,9 @@ from riskloom.operators import audits, dedup, validation
 from riskloom.operators.classify import category_from_description
 from riskloom.operators.similarity import near_duplicate_descriptions
 from riskloom.plans import exports, hindsight, history, incremental
-from riskloom.plans.store import RAW_SCHEMA, VALID_SCHEMA
+from riskloom.plans.store import RAW_SCHEMA, VALID_SCHEMA, EventStore
 from riskloom.sources import feed
+from riskloom.streaming import jobs
 from riskloom.streaming.jobs import ARRIVAL_SCHEMA, CSV_COLS, FEED_COLS
 
 
@@ -92,6 +93,18 @@ def test_jobs_on_past_days_validate_events_once(spark, scratch, monkeypatch):
     assert len(calls) == 2 and "RLIKE" not in scores._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_streamed_scores_are_written_per_batch_not_anew(spark, scratch, monkeypatch):
+    written, write = [], EventStore._write
+    monkeypatch.setattr(EventStore, "_write", lambda self, df, table, version: written.append(table) or write(self, df, table, version))
+    monkeypatch.setattr(EventStore, "settle", lambda self: None)
+    folder = _tables(spark, f"{scratch}/in")
+    lines = spark.read.parquet(f"{folder}/risk_csv_rows.parquet").selectExpr("'csv' AS kind", "landed_at AS arrived_at", "*")
+    spark.createDataFrame([], ARRIVAL_SCHEMA).unionByName(lines, allowMissingColumns=True).write.parquet(f"{scratch}/arrivals")
+    scores = jobs.stream_company_scores(spark, folder, f"{scratch}/arrivals", f"{scratch}/store")
+    assert [(r["company_name"], r["company_risk_score"]) for r in scores.collect()] == [("Acme", 100.0)]
+    assert "changed_profiles" in written and not {"valid", "unique", "scores", "profiles"} & set(written)
+
+
 def test_answers_are_kept_per_period_not_per_day(spark):
     first, last = dt.date(2026, 1, 1), dt.date(2026, 12, 31)
     periods = [(first, last, "Acme", 50.0, "MEDIUM"), (dt.date(2026, 3, 1), dt.date(2026, 3, 31), "ACME", 90.0, "HIGH")]
