@@ -35,7 +35,7 @@ ONE_DAY = _dt.timedelta(days=1)
 def _add_input(w: Workload, store: StoredTables, version: str, batch: DataFrame, tables: RunTables) -> None:
     """Stores the valid events of a batch, those of any readable response included, and the outcomes of its attempts."""
     batch = batch.withColumn("day", utc_date("arrived_at"))
-    attempts = batch.where("kind = 'feed'").join(store.table("outcomes").select("fetch_id"), "fetch_id", "left_anti")
+    attempts = tables.keep(feed.spread(batch.where("kind = 'feed'").join(store.table("outcomes").select("fetch_id"), "fetch_id", "left_anti")))
     outcomes = tables.keep(feed.attempt_outcomes(attempts))
     readable = attempts.join(outcomes.where(F.col("outcome") == feed.OK).select("fetch_id"), "fetch_id", "left_semi")
     keep = ("day", "fetch_id")
